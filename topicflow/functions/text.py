@@ -64,19 +64,16 @@ def post_terms(col) -> Column:
 def classifier_tokens(col) -> Column:
     """Lower-case and split at each single white-space character.
 
-    Leading and inner empty tokens are kept, trailing ones dropped, and a text
-    with no white space is one token (so '' gives ['']). NULL gives [].
+    Leading and inner empty tokens are kept and trailing ones dropped: cutting
+    trailing white space before the split drops exactly those. A text with no
+    white space is one token (so '' gives ['']); an all-white-space text gives
+    []; NULL gives [].
     """
     text = F.lower(_col(col))
-    parts = F.split(text, WHITESPACE_CLASS, -1)
-    # Index of the last non-empty part; everything after it is trailing.
-    last = F.aggregate(
-        F.sequence(F.lit(1), F.size(parts)),
-        F.lit(0),
-        lambda acc, i: F.when(F.element_at(parts, i) != "", i).otherwise(acc),
-    )
-    trimmed = F.when(~text.rlike(WHITESPACE_CLASS), F.array(text)).otherwise(F.slice(parts, 1, last))
-    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(trimmed)
+    trimmed = F.regexp_replace(text, WHITESPACE_CLASS + "+$", "")
+    parts = F.split(trimmed, WHITESPACE_CLASS, -1)
+    empty = F.array().cast("array<string>")
+    return F.when(text.isNull(), empty).when((text != "") & (trimmed == ""), empty).otherwise(parts)
 
 
 def join_fragments(col) -> Column:
