@@ -103,8 +103,12 @@ def append_archive(df: DataFrame, root: str, batch_id: str | int) -> str:
 
 def read_archive_table(spark: SparkSession, root: str, exclude_batch: str | int | None = None) -> DataFrame:
     """All batches appended under `root` (empty if none), optionally without one batch."""
-    df = open_archive(spark, root)
     if exclude_batch is None:
-        return df
-    raw = spark.read.parquet(root)
+        return open_archive(spark, root)
+    try:
+        raw = spark.read.parquet(root)
+    except AnalysisException:
+        return empty_archive(spark)
+    if BATCH_COLUMN not in raw.columns:
+        return to_archive_columns(raw)
     return to_archive_columns(raw.where(F.col(BATCH_COLUMN).cast("string") != F.lit(str(exclude_batch))))
