@@ -108,3 +108,15 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _current_docs(spark, tables_dir).persist()
     tf = FT.hashed_term_counts(docs)
     return FT.tfidf_vectors(tf, FT.idf_weights(tf, docs))
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# what the tokenizer job returns; the tests compare the job with it.
+
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+_TRAINING_TEXT = "lower(concat_ws(' ', title, coalesce(selftext, ''), ocr_text, caption_text))"
+TOKENIZE_ALL_TEXT_SQL = (
+    f"SELECT id, CASE WHEN NOT regexp_matches(t, '{_WS}') THEN [t] WHEN regexp_full_match(t, '{_WS}+') THEN [] "
+    f"ELSE string_split_regex(regexp_replace(t, '{_WS}+$', ''), '{_WS}') END AS words "
+    f"FROM (SELECT id, {_TRAINING_TEXT} AS t FROM archive)"
+)

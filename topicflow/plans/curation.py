@@ -199,3 +199,139 @@ def open_archive_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive at its location, or an empty table with the archive columns."""
     return open_archive(spark, f"{tables_dir.rstrip('/')}/archive.parquet")
 
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# what the jobs above return; the tests compare each job with it.
+
+_FLAT = ("id, url, title, selftext, subreddit.display_name AS subreddit, score, num_comments, created_utc, "
+         "author.name AS author, upvote_ratio")
+_LATEST_POLLS = "SELECT * FROM submissions QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1"
+_IMAGE_POST = "coalesce(is_self, false) = false AND coalesce(is_video, false) = false AND (post_hint IS NULL OR post_hint = 'image')"
+_ARCHIVE_COLS = ("id, title, subreddit, score, num_comments, created_utc, author, upvote_ratio, img_filename, "
+                 "ocr_text, url, selftext, img_url, caption_text")
+_FINITE = "CASE WHEN isfinite({c}) THEN {c} END"
+_EPOCH_TS = "CASE WHEN isfinite({c}) THEN make_timestamp(CAST(trunc({c}) AS BIGINT) * 1000000) END"
+_CATEGORY_NAME = "CASE {c} WHEN 0 THEN 'sport' WHEN 1 THEN 'ent' WHEN 2 THEN 'pol' ELSE 'oth' END"
+_URL_SEGMENT = ("split_part(string_split(regexp_extract({u}, '^(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)', 1), '/')[-1], ';', 1)")
+_EXT = f"string_split({_URL_SEGMENT}, '.')[-1]"
+
+NORMALIZE_SUBMISSIONS_SQL = f"SELECT DISTINCT ON (id, fetched_at) {_FLAT}, fetched_at FROM submissions"
+
+DEDUPE_SUBMISSIONS_SQL = f"SELECT {_FLAT}, fetched_at, is_self, is_video, post_hint FROM ({_LATEST_POLLS})"
+
+FILTER_IMAGE_POSTS_SQL = f"SELECT DISTINCT id, fetched_at, url, post_hint FROM submissions WHERE {_IMAGE_POST}"
+
+SANITIZE_NON_FINITE_SQL = (
+    f"SELECT DISTINCT id, fetched_at, {_FINITE.format(c='created_utc')} AS created_utc, "
+    f"{_FINITE.format(c='upvote_ratio')} AS upvote_ratio FROM submissions"
+)
+
+TO_WIRE_FORMAT_SQL = ("SELECT author, ocr_text, upvote_ratio, created_utc, subreddit, url AS img_url, num_comments, "
+                      "id, title, score, img_filename, selftext, caption_text FROM archive")
+
+EXCLUDE_ARCHIVED_POSTS_SQL = (
+    f"SELECT id, url, title, subreddit.display_name AS subreddit FROM ({_LATEST_POLLS}) "
+    f"WHERE {_IMAGE_POST} AND id NOT IN (SELECT id FROM archive)"
+)
+
+MERGE_ARCHIVE_BATCHES_SQL = (
+    f"SELECT {_ARCHIVE_COLS} FROM archive UNION ALL "
+    f"SELECT id, title, subreddit.display_name, score, num_comments, {_FINITE.format(c='created_utc')}, author.name, "
+    f"CAST({_FINITE.format(c='upvote_ratio')} AS FLOAT), NULL, NULL, url, selftext, NULL, NULL "
+    f"FROM ({_LATEST_POLLS}) WHERE {_IMAGE_POST} AND id NOT IN (SELECT id FROM archive)"
+)
+
+DROP_INCOMPLETE_ROWS_SQL = (
+    "SELECT id, title, subreddit, score, num_comments, created_utc, author, upvote_ratio, img_filename, ocr_text, "
+    "url, coalesce(selftext, '') AS selftext, img_url, caption_text FROM archive WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in ["id", "title", "subreddit", "score", "num_comments", "created_utc",
+                                                 "author", "upvote_ratio", "img_filename", "ocr_text", "url",
+                                                 "img_url", "caption_text"])
+)
+
+PREPARE_TRAINING_ROWS_SQL = (
+    f"SELECT a.id, {_EPOCH_TS.format(c='a.created_utc')} AS created_at, "
+    f"CAST(coalesce(t.category_id, 3) AS DOUBLE) AS label, "
+    f"concat_ws(' ', a.title, coalesce(a.selftext, ''), a.ocr_text, a.caption_text) AS all_text "
+    f"FROM archive a LEFT JOIN taxonomy t ON a.subreddit = t.subreddit"
+)
+
+BUILD_ALL_TEXT_SQL = "SELECT id, concat_ws(' ', title, selftext, ocr_text, caption_text) AS all_text FROM archive"
+
+ATTACH_CATEGORY_LABEL_SQL = (
+    f"SELECT DISTINCT a.id, a.subreddit, CAST(coalesce(t.category_id, 3) AS INTEGER) AS category_id, "
+    f"CAST(coalesce(t.category_id, 3) AS DOUBLE) AS label, {_CATEGORY_NAME.format(c='coalesce(t.category_id, 3)')} AS category "
+    f"FROM archive a LEFT JOIN taxonomy t ON a.subreddit = t.subreddit"
+)
+
+COMMUNITIES_BY_CATEGORY_SQL = (
+    f"SELECT category_id, {_CATEGORY_NAME.format(c='category_id')} AS category, "
+    f"string_agg(DISTINCT subreddit, '+' ORDER BY subreddit) AS communities, "
+    f"CAST(count(DISTINCT subreddit) AS BIGINT) AS n_communities FROM taxonomy GROUP BY category_id"
+)
+
+COUNT_ARCHIVE_ROWS_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids FROM archive"
+
+ARCHIVE_SCHEMA_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT id, '{c}' AS column_name FROM archive WHERE {c} IS NULL"
+    for c in ["id", "title", "subreddit", "score", "num_comments", "author", "upvote_ratio", "img_filename",
+              "ocr_text", "url"]
+)
+
+EPOCH_TO_TIMESTAMPS_SQL = (
+    f"SELECT id, fetched_at, created_at, strftime(created_at, '%Y-%m-%dT%H:%M:%S') || '.000+0000' AS created_text "
+    f"FROM (SELECT DISTINCT id, fetched_at, {_EPOCH_TS.format(c='created_utc')} AS created_at FROM submissions)"
+)
+
+_PARSED_TIME = (
+    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}(Z|[+-]\\d{{4}})') "
+    "THEN try_strptime(replace({c}, 'Z', '+0000'), '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' "
+    "WHEN regexp_full_match({c}, '[0-9]+') THEN make_timestamp(TRY_CAST({c} AS BIGINT) * 1000) END"
+)
+
+PARSE_SERVED_TIMESTAMPS_SQL = (
+    f"SELECT DISTINCT id, batch_id, msg_offset, {_PARSED_TIME.format(c='created_timestamp')} AS created_at FROM served"
+)
+
+MEDIA_FILENAMES_SQL = (
+    f"SELECT id, url, {_EXT.format(u='url')} AS ext, id || '.' || {_EXT.format(u='url')} AS img_filename "
+    f"FROM (SELECT DISTINCT id, url FROM submissions)"
+)
+
+NEWEST_PER_CATEGORY_SQL = (
+    f"SELECT id, category, created_utc, CAST(rank AS INTEGER) AS rank FROM ("
+    f"SELECT l.id, t.category, l.created_utc, row_number() OVER (PARTITION BY t.category ORDER BY "
+    f"CASE WHEN isnan(l.created_utc) THEN NULL ELSE l.created_utc END DESC NULLS LAST, l.id) AS rank "
+    f"FROM ({_LATEST_POLLS}) l JOIN taxonomy t ON l.subreddit.display_name = t.subreddit) WHERE rank <= 125"
+)
+
+_LATEST_RESULT = ("SELECT image_name, coalesce(array_to_string(fragments, ' '), '') AS text, model FROM enrichments "
+                  "WHERE kind = '{k}' QUALIFY row_number() OVER (PARTITION BY image_name ORDER BY produced_at DESC) = 1")
+
+JOIN_CAPTIONS_SQL = (
+    f"SELECT DISTINCT a.id, a.img_filename, c.text AS caption_text, c.model FROM archive a "
+    f"JOIN ({_LATEST_RESULT.format(k='caption')}) c ON a.img_filename = c.image_name"
+)
+
+JOIN_OCR_FRAGMENTS_SQL = f"SELECT image_name, text AS ocr_text FROM ({_LATEST_RESULT.format(k='ocr')})"
+
+REFRESH_ARCHIVE_ENRICHMENT_SQL = (
+    f"SELECT a.id, a.title, a.subreddit, a.score, a.num_comments, a.created_utc, a.author, a.upvote_ratio, "
+    f"a.img_filename, CASE WHEN o.image_name IS NOT NULL THEN o.text ELSE a.ocr_text END AS ocr_text, a.url, "
+    f"a.selftext, a.img_url, CASE WHEN c.image_name IS NOT NULL THEN c.text ELSE a.caption_text END AS caption_text "
+    f"FROM archive a LEFT JOIN ({_LATEST_RESULT.format(k='ocr')}) o ON a.img_filename = o.image_name "
+    f"LEFT JOIN ({_LATEST_RESULT.format(k='caption')}) c ON a.img_filename = c.image_name"
+)
+
+LATEST_SERVED_ROWS_SQL = (
+    "SELECT * FROM served QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, msg_offset DESC) = 1"
+)
+
+COMPACT_SERVING_TABLE_SQL = (
+    f"SELECT id, {_PARSED_TIME.format(c='created_timestamp')} AS created_timestamp, title, selftext, caption_text, "
+    f"ocr_text, score, upvote_ratio, subreddit, img_url, num_comments, img_filename, predicted_category, "
+    f"ground_truth_category, all_text FROM ({LATEST_SERVED_ROWS_SQL})"
+)
+
+OPEN_ARCHIVE_OR_EMPTY_SQL = f"SELECT {_ARCHIVE_COLS} FROM archive"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.text import STOP_WORDS, TEXT_FIELDS, all_text, analyze, post_terms
+from topicflow.functions.text import STOP_WORDS, TERM_PATTERN, TEXT_FIELDS, all_text, analyze, post_terms
 from topicflow.functions.values import keyword_value
 from topicflow.operators import reports as R
 from topicflow.operators.served import accuracy, current_posts, filter_posts
@@ -152,3 +152,128 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "bucket_start",
     )
     return clouds.unionByName(other).unionByName(share).unionByName(stacked)
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# what the jobs above return; the tests compare each job with it.
+
+TOP_K, SHARE_K, TOPICS, MAX_AUTO_BUCKETS = R.TOP_K, R.SHARE_K, R.TOPICS, R.MAX_AUTO_BUCKETS
+AUTO_INTERVALS = R.AUTO_INTERVALS
+_STOP_LIST = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
+_PATTERN = TERM_PATTERN.replace("'", "''")
+
+
+def _terms_sql(expr: str) -> str:
+    return (f"list_distinct(list_filter(regexp_extract_all(lower({expr}), '{_PATTERN}'), "
+            f"lambda t: NOT list_contains({_STOP_LIST}, t)))")
+
+
+def _parsed_time_sql(expr: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}(Z|[+-]\\d{{4}})') "
+        f"THEN try_strptime(replace({expr}, 'Z', '+0000'), '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' "
+        f"WHEN regexp_full_match({expr}, '[0-9]+') THEN make_timestamp(TRY_CAST({expr} AS BIGINT) * 1000) END"
+    )
+
+
+CURRENT_SERVED_SQL = (
+    "SELECT * FROM served QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, msg_offset DESC) = 1"
+)
+CURRENT_POSTS_SQL = (
+    f"SELECT * REPLACE ({_parsed_time_sql('created_timestamp')} AS created_timestamp) FROM ({CURRENT_SERVED_SQL})"
+)
+
+
+def _ranked_sql(counts: str, k: int = TOP_K) -> str:
+    return (f"SELECT category, CAST(rank AS INTEGER) AS rank, term, CAST(posts AS BIGINT) AS posts FROM ("
+            f"SELECT *, row_number() OVER (PARTITION BY category ORDER BY posts DESC, term) AS rank FROM ({counts})"
+            f") WHERE rank <= {k}")
+
+
+TOP_TERMS_BY_PREDICTION_SQL = _ranked_sql(
+    f"SELECT category, term, count(*) AS posts FROM (SELECT predicted_category AS category, "
+    f"unnest({_terms_sql('all_text')}) AS term FROM ({CURRENT_SERVED_SQL}) WHERE predicted_category IS NOT NULL) "
+    f"GROUP BY category, term"
+)
+
+_ARCHIVE_TERMS = _terms_sql("concat_ws(' ', a.title, a.selftext, a.ocr_text, a.caption_text)")
+TOP_TERMS_BY_GROUND_TRUTH_SQL = _ranked_sql(
+    f"SELECT category, term, count(*) AS posts FROM (SELECT DISTINCT category, id, unnest(terms) AS term FROM ("
+    f"SELECT a.id, coalesce(t.category, 'oth') AS category, {_ARCHIVE_TERMS} AS terms "
+    f"FROM archive a LEFT JOIN taxonomy t ON a.subreddit = t.subreddit)) GROUP BY category, term"
+)
+
+_POST_TERMS = (f"SELECT id, predicted_category AS category, {_terms_sql('all_text')} AS terms "
+               f"FROM ({CURRENT_SERVED_SQL}) WHERE predicted_category IS NOT NULL")
+
+TOP_TERMS_OTHER_SQL = (
+    f"WITH p AS ({_POST_TERMS}), "
+    f"c AS (SELECT category, term, count(*) AS posts FROM (SELECT category, unnest(terms) AS term FROM p) GROUP BY ALL), "
+    f"top AS (SELECT category, list(term) AS top FROM (SELECT *, row_number() OVER "
+    f"(PARTITION BY category ORDER BY posts DESC, term) AS rn FROM c) WHERE rn <= {TOP_K} GROUP BY category) "
+    f"SELECT p.category, CAST(count(*) FILTER (WHERE len(p.terms) > 0 AND NOT coalesce(list_has_any(p.terms, top.top), false)) "
+    f"AS BIGINT) AS other_posts FROM p LEFT JOIN top USING (category) GROUP BY p.category"
+)
+
+_IN_RANGE_COUNTS = (
+    f"SELECT category, term, count(*) AS posts FROM (SELECT predicted_category AS category, "
+    f"unnest({_terms_sql('all_text')}) AS term FROM ({CURRENT_POSTS_SQL}) WHERE predicted_category = 'pol' "
+    f"AND created_timestamp >= TIMESTAMP '2024-03-01 00:00:00' AND created_timestamp < TIMESTAMP '2024-06-01 00:00:00') "
+    f"GROUP BY category, term"
+)
+TOP_TERMS_IN_RANGE_SQL = f"SELECT rank, term, posts FROM ({_ranked_sql(_IN_RANGE_COUNTS)})"
+
+CATEGORY_SHARE_SQL = (
+    f"WITH c AS (SELECT predicted_category AS category, count(*) AS posts FROM ({CURRENT_SERVED_SQL}) "
+    f"WHERE predicted_category IS NOT NULL GROUP BY 1), "
+    f"r AS (SELECT *, row_number() OVER (ORDER BY posts DESC, category) AS rn FROM c), "
+    f"f AS (SELECT CASE WHEN rn <= {SHARE_K} THEN category ELSE 'Other' END AS category, sum(posts) AS posts FROM r GROUP BY 1) "
+    f"SELECT category, CAST(posts AS BIGINT) AS posts, 100.0 * posts / sum(posts) OVER () AS pct FROM f"
+)
+
+_TOPIC_COUNTS = ", ".join(f"count(*) FILTER (WHERE predicted_category = '{t}') AS {t}" for t in TOPICS)
+_TOPIC_NULLIF = ", ".join(f"CAST(nullif({t}, 0) AS BIGINT) AS {t}" for t in TOPICS)
+_TIMED = (f"SELECT CAST(floor(epoch_us(created_timestamp) / 1000000) AS BIGINT) AS s, predicted_category "
+          f"FROM ({CURRENT_POSTS_SQL}) WHERE created_timestamp IS NOT NULL")
+
+CATEGORY_TIMELINE_SQL = (
+    f"WITH q AS ({_TIMED}), c AS (SELECT CAST(floor(s / 86400) AS BIGINT) * 86400 AS b, {_TOPIC_COUNTS} FROM q GROUP BY 1), "
+    f"sp AS (SELECT unnest(range(min(b), max(b) + 1, 86400)) AS b FROM c) "
+    f"SELECT make_timestamp(sp.b * 1000000) AS bucket_start, {_TOPIC_NULLIF} FROM sp LEFT JOIN c USING (b)"
+)
+
+AUTO_TIMELINE_SQL = (
+    f"WITH q AS ({_TIMED}), "
+    f"w AS (SELECT CAST(coalesce(list_filter({AUTO_INTERVALS}, lambda x: floor(max(s) / x) - floor(min(s) / x) + 1 <= {MAX_AUTO_BUCKETS})[1], "
+    f"{AUTO_INTERVALS[-1]}) AS BIGINT) AS w FROM q), "
+    f"c AS (SELECT CAST(floor(s / (SELECT w FROM w)) AS BIGINT) * (SELECT w FROM w) AS b, {_TOPIC_COUNTS} FROM q GROUP BY 1), "
+    f"sp AS (SELECT unnest(range(min(b), max(b) + 1, (SELECT w FROM w))) AS b FROM c) "
+    f"SELECT make_timestamp(sp.b * 1000000) AS bucket_start, (SELECT w FROM w) AS bucket_seconds, {_TOPIC_NULLIF} "
+    f"FROM sp LEFT JOIN c USING (b)"
+)
+
+FILTER_SERVED_POSTS_SQL = (
+    f"SELECT id, created_timestamp, predicted_category, score, title FROM ({CURRENT_POSTS_SQL}) "
+    f"WHERE predicted_category = 'pol' AND created_timestamp >= TIMESTAMP '2024-03-01 00:00:00' "
+    f"AND created_timestamp < TIMESTAMP '2024-06-01 00:00:00'"
+)
+
+SERVED_ACCURACY_SQL = (
+    f"SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE predicted_category = ground_truth_category) AS BIGINT) AS correct, "
+    f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE predicted_category = ground_truth_category) / count(*) END AS accuracy, "
+    f"CASE WHEN count(*) > 0 THEN 1 - count(*) FILTER (WHERE predicted_category = ground_truth_category) / count(*) END AS test_error "
+    f"FROM ({CURRENT_SERVED_SQL}) WHERE predicted_category IS NOT NULL AND ground_truth_category IS NOT NULL"
+)
+
+ANALYZE_POST_TEXT_SQL = " UNION ALL ".join(
+    f"SELECT id, '{f}' AS field, "
+    + (f"regexp_extract_all(lower({f}), '{_PATTERN}')" if f == "title"
+       else f"list_filter(regexp_extract_all(lower({f}), '{_PATTERN}'), lambda t: NOT list_contains({_STOP_LIST}, t))")
+    + f" AS tokens FROM ({CURRENT_SERVED_SQL}) WHERE {f} IS NOT NULL"
+    for f in ["title", "selftext", "ocr_text", "caption_text", "all_text"]
+)
+
+KEYWORD_VALUES_SQL = "SELECT id, " + ", ".join(
+    f"CASE WHEN length({f}) <= 256 THEN {f} END AS {f}_kw"
+    for f in ["title", "selftext", "ocr_text", "caption_text", "all_text"]
+) + f" FROM ({CURRENT_SERVED_SQL})"

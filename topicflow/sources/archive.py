@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "multiLine": "true",
+    # Spark's CSV writer trims white space by default; values must round-trip.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # Partition column that separates appended batches inside the archive table.
