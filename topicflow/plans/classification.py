@@ -14,7 +14,7 @@ from topicflow.operators import features as FT
 from topicflow.operators.curate import train_test_split
 from topicflow.operators.served import latest_served_rows
 from topicflow.operators.taxonomy import attach_label
-from topicflow.session import read_table, work_root
+from topicflow.session import read_table, spread_for_cpu, work_root
 
 TRAIN_WEIGHT = 0.8
 SPLIT_SEED = 0
@@ -76,7 +76,8 @@ def ensure_model(spark: SparkSession, tables_dir: str) -> str:
 def score_archive_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the saved model to archived posts: prediction beside title, community and label."""
     model = CL.load_model(ensure_model(spark, tables_dir))
-    archive = attach_label(read_table(spark, tables_dir, "archive"), read_table(spark, tables_dir, "taxonomy"))
+    archive = attach_label(spread_for_cpu(read_table(spark, tables_dir, "archive")),
+                           read_table(spark, tables_dir, "taxonomy"))
     posts = archive.select("id", "title", "subreddit", F.col("category").alias("label_category"),
                            all_text().alias("all_text"))
     return CL.classify(model, posts).select("id", "title", "subreddit", "label_category", "predicted_category")
