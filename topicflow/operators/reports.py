@@ -35,10 +35,16 @@ def term_post_counts(posts: DataFrame, terms: str, by: str) -> DataFrame:
 
     `posts` has one row per post and a distinct-term array column.
     """
-    exploded = posts.where(F.col(by).isNotNull()).select(
-        F.col(by).alias("category"), F.explode(F.col(terms)).alias("term")
-    )
-    return exploded.groupBy("category", "term").agg(F.count(F.lit(1)).alias("posts"))
+    return _explode_terms(posts, terms, by).groupBy("category", "term").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def _explode_terms(posts: DataFrame, terms: str, by: str, key: str | None = None) -> DataFrame:
+    """(category, [key,] term) rows. `explode_outer` plus a NULL filter keeps Spark
+    from inferring a `size(terms) > 0` filter below the projection, which would
+    evaluate the analyzer twice."""
+    keep = [F.col(by).alias("category")] + ([F.col(key).alias("_key")] if key else [])
+    exploded = posts.where(F.col(by).isNotNull()).select(*keep, F.explode_outer(F.col(terms)).alias("term"))
+    return exploded.where(F.col("term").isNotNull())
 
 
 def top_terms(posts: DataFrame, terms: str = "terms", by: str = "predicted_category", k: int = TOP_K) -> DataFrame:
@@ -49,9 +55,7 @@ def top_terms(posts: DataFrame, terms: str = "terms", by: str = "predicted_categ
 def top_terms_distinct_ids(rows: DataFrame, terms: str = "terms", by: str = "category",
                            key: str = "id", k: int = TOP_K) -> DataFrame:
     """Like `top_terms`, counting distinct keys when a key spans several rows."""
-    exploded = rows.where(F.col(by).isNotNull()).select(
-        F.col(by).alias("category"), F.col(key).alias("_key"), F.explode(F.col(terms)).alias("term")
-    )
+    exploded = _explode_terms(rows, terms, by, key)
     counts = (
         exploded.dropDuplicates(["category", "_key", "term"])
         .groupBy("category", "term")
@@ -176,9 +180,7 @@ def approx_top_terms(posts: DataFrame, terms: str = "terms", by: str = "predicte
     shuffle carries a bounded number of heavy terms per shard instead of every
     distinct term.
     """
-    exploded = posts.where(F.col(by).isNotNull()).select(
-        F.col(by).alias("category"), F.col(key).alias("_post"), F.explode(F.col(terms)).alias("term")
-    )
+    exploded = _explode_terms(posts, terms, by, key).withColumnRenamed("_key", "_post")
     heavy = exploded.mapInPandas(_shard_heavy_terms(slack), "category string, term string, posts long")
     merged = heavy.groupBy("category", "term").agg(F.sum("posts").alias("posts"))
     return _rank_terms(merged, k)

@@ -22,10 +22,17 @@ def latest_served_rows(served: DataFrame) -> DataFrame:
     return latest_by(served, ["id"], VERSION)
 
 
-def current_posts(served: DataFrame) -> DataFrame:
-    """Current served posts in serving form: the 15 fields, creation time parsed."""
-    current = latest_served_rows(served)
-    return current.withColumn("created_timestamp", parse_timestamp("created_timestamp")).select(*SERVING_COLUMNS)
+def current_posts(served: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current served posts in serving form, creation time parsed.
+
+    `columns` limits the result to those serving fields (plus id); they are
+    projected before the resolution, so the scan reads only what is needed.
+    """
+    wanted = [c for c in (columns or SERVING_COLUMNS) if c != "id"]
+    current = latest_served_rows(served.select("id", *VERSION, *wanted))
+    if "created_timestamp" in wanted:
+        current = current.withColumn("created_timestamp", parse_timestamp("created_timestamp"))
+    return current.select("id", *wanted)
 
 
 def filter_posts(posts: DataFrame, category: str | None = None, start=None, end=None,

@@ -90,7 +90,8 @@ def tokenize_all_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_served_rows(read_table(spark, tables_dir, "served")).select("id", "all_text")
+    served = read_table(spark, tables_dir, "served").select("id", "batch_id", "msg_offset", "all_text")
+    return latest_served_rows(served).select("id", "all_text")
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

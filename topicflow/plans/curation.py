@@ -58,7 +58,8 @@ def to_wire_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exclude_archived_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest polls of image posts whose id is not archived yet, once per id."""
-    subs = _t(spark, tables_dir, "submissions")
+    subs = _t(spark, tables_dir, "submissions").select(
+        "id", "fetched_at", "url", "title", "subreddit", "is_self", "is_video", "post_hint")
     latest = C.latest_polls(subs).where(C.is_image_post())
     kept = C.exclude_archived(latest, _t(spark, tables_dir, "archive"))
     return kept.select("id", "url", "title", F.col("subreddit.display_name").alias("subreddit"))
@@ -133,7 +134,8 @@ def media_filenames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def newest_per_category(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
     """Newest ceil(n/4) posts of each topic among latest polls of taxonomy communities."""
-    latest = C.flatten_submissions(C.latest_polls(_t(spark, tables_dir, "submissions")))
+    subs = _t(spark, tables_dir, "submissions").select("id", "fetched_at", "subreddit", "created_utc")
+    latest = C.latest_polls(subs).select("id", F.col("subreddit.display_name").alias("subreddit"), "created_utc")
     ranked = C.newest_per_category(latest, _t(spark, tables_dir, "taxonomy"), n)
     return ranked.select("id", "category", "created_utc", F.col("rank").cast("int"))
 

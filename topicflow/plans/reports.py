@@ -20,9 +20,9 @@ from topicflow.session import read_table, spread_for_cpu
 DEFAULT_FILTER = {"category": "pol", "start": "2024-03-01 00:00:00+00:00", "end": "2024-06-01 00:00:00+00:00"}
 
 
-def served_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current served posts (one per id) with their creation time parsed."""
-    return current_posts(read_table(spark, tables_dir, "served"))
+def served_posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current served posts (one per id), time parsed; only `columns` if given."""
+    return current_posts(read_table(spark, tables_dir, "served"), list(columns) or None)
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _with_terms(posts: DataFrame) -> DataFrame:
 
 def top_terms_by_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term clouds: per predicted topic, the 25 terms of all_text in the most current posts."""
-    posts = _with_terms(served_posts(spark, tables_dir).select("predicted_category", "all_text"))
+    posts = _with_terms(served_posts(spark, tables_dir, "predicted_category", "all_text"))
     return R.top_terms(posts, "terms", "predicted_category")
 
 
@@ -48,57 +48,59 @@ def top_terms_by_ground_truth(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_terms_other(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 'Other' bucket of each cloud: posts with terms, none of them in the top 25."""
-    posts = _with_terms(served_posts(spark, tables_dir).select("predicted_category", "all_text"))
+    posts = _with_terms(served_posts(spark, tables_dir, "predicted_category", "all_text"))
     return R.top_terms_other(posts, "terms", "predicted_category")
 
 
 def top_terms_in_range(spark: SparkSession, tables_dir: str, category: str = DEFAULT_FILTER["category"],
                        start: str = DEFAULT_FILTER["start"], end: str = DEFAULT_FILTER["end"]) -> DataFrame:
     """Term cloud of one predicted topic inside a time range (filtered after resolving)."""
-    posts = filter_posts(served_posts(spark, tables_dir), category, start, end)
+    posts = filter_posts(served_posts(spark, tables_dir, "created_timestamp", "predicted_category", "all_text"),
+                         category, start, end)
     ranked = R.top_terms(_with_terms(posts.select("predicted_category", "all_text")), "terms", "predicted_category")
     return ranked.select("rank", "term", "posts")
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term clouds with approximate counts from per-shard heavy terms (bounded error)."""
-    posts = _with_terms(served_posts(spark, tables_dir).select("id", "predicted_category", "all_text"))
+    posts = _with_terms(served_posts(spark, tables_dir, "predicted_category", "all_text"))
     return R.approx_top_terms(posts, "terms", "predicted_category", key="id")
 
 
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic share: count and percentage of current posts of the top five topics, plus Other."""
-    return R.category_share(served_posts(spark, tables_dir).select("predicted_category"))
+    return R.category_share(served_posts(spark, tables_dir, "predicted_category"))
 
 
 def category_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily timeline of current posts per predicted topic, empty days kept."""
-    posts = served_posts(spark, tables_dir).select("created_timestamp", "predicted_category")
+    posts = served_posts(spark, tables_dir, "created_timestamp", "predicted_category")
     return R.category_timeline(posts)
 
 
 def auto_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timeline whose bucket width follows the time range (at most 50 buckets)."""
-    posts = served_posts(spark, tables_dir).select("created_timestamp", "predicted_category")
+    posts = served_posts(spark, tables_dir, "created_timestamp", "predicted_category")
     return R.auto_timeline(posts)
 
 
 def filter_served_posts(spark: SparkSession, tables_dir: str, category: str = DEFAULT_FILTER["category"],
                         start: str = DEFAULT_FILTER["start"], end: str = DEFAULT_FILTER["end"]) -> DataFrame:
     """Current posts of one predicted topic inside [start, end)."""
-    posts = filter_posts(served_posts(spark, tables_dir), category, start, end)
+    posts = filter_posts(served_posts(spark, tables_dir, "created_timestamp", "predicted_category", "score", "title"),
+                         category, start, end)
     return posts.select("id", "created_timestamp", "predicted_category", "score", "title")
 
 
 def served_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and test error of served predictions against the weak labels."""
-    return accuracy(served_posts(spark, tables_dir).select("predicted_category", "ground_truth_category"))
+    return accuracy(served_posts(spark, tables_dir, "predicted_category", "ground_truth_category"))
 
 
 def analyze_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index-style tokens of each text field of current posts (stop words kept in titles)."""
-    posts = served_posts(spark, tables_dir)
     fields = ["title", "selftext", "ocr_text", "caption_text", "all_text"]
+    posts = served_posts(spark, tables_dir, *fields)
     per_field = F.array(
         *[
             F.struct(F.lit(f).alias("field"), analyze(f, None if f == "title" else STOP_WORDS).alias("tokens"))
@@ -114,8 +116,8 @@ def analyze_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-string keyword of each text field of current posts; over 256 characters left out."""
-    posts = served_posts(spark, tables_dir)
     fields = ["title", "selftext", "ocr_text", "caption_text", "all_text"]
+    posts = served_posts(spark, tables_dir, *fields)
     return posts.select("id", *[keyword_value(f).alias(f"{f}_kw") for f in fields])
 
 
@@ -126,7 +128,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     four clouds, the share and the timeline read them. Rows: panel, category,
     rank, term, posts, pct, bucket_start.
     """
-    posts = _with_terms(served_posts(spark, tables_dir).select("predicted_category", "created_timestamp", "all_text"))
+    posts = _with_terms(served_posts(spark, tables_dir, "predicted_category", "created_timestamp", "all_text"))
     posts = posts.persist()
     clouds = R.top_terms(posts, "terms", "predicted_category").select(
         F.lit("terms").alias("panel"), "category", "rank", "term", "posts",
