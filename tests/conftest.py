@@ -33,3 +33,12 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+def pytest_runtest_setup(item):
+    """Backends defined in a test module run inside tasks; ship the module by value."""
+    from pyspark import cloudpickle
+
+    module = getattr(item, "module", None)
+    if module is not None and module.__name__ not in cloudpickle.list_registry_pickle_by_value():
+        cloudpickle.register_pickle_by_value(module)
