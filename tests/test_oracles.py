@@ -47,6 +47,8 @@ CASES = [
     (messaging.latest_message_per_post, messaging.LATEST_MESSAGE_PER_POST_SQL),
     (media.encode_image_payloads, media.ENCODE_IMAGE_PAYLOADS_SQL),
     (classification.tokenize_all_text, classification.TOKENIZE_ALL_TEXT_SQL),
+    (reports.served_confusion, reports.SERVED_CONFUSION_SQL),
+    (curation.unmapped_communities, curation.UNMAPPED_COMMUNITIES_SQL),
 ]
 
 

@@ -94,6 +94,26 @@ def attach_category_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.select("id", "subreddit", "category_id", "label", "category")
 
 
+def unmapped_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weak-label quality: archive communities outside the taxonomy (exact match).
+
+    Each such community (NULL included) with its archive rows and distinct ids,
+    and `likely` = the taxonomy community it matches after trimming and
+    case-folding (NULL if none), to spot case and white-space variants that
+    silently fall to the default topic.
+    """
+    archive = _t(spark, tables_dir, "archive").select("id", "subreddit")
+    taxonomy = _t(spark, tables_dir, "taxonomy").select("subreddit")
+    outside = archive.join(taxonomy, "subreddit", "left_anti")
+    counts = outside.groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("distinct_ids")
+    )
+    folded = taxonomy.select(F.lower(F.trim("subreddit")).alias("_key"), F.col("subreddit").alias("likely"))
+    return counts.join(folded, F.lower(F.trim(counts["subreddit"])) == folded["_key"], "left").select(
+        "subreddit", "rows", "distinct_ids", "likely"
+    )
+
+
 def communities_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One '+'-joined community list per topic, as used to subscribe to a topic."""
     return invert_taxonomy(_t(spark, tables_dir, "taxonomy"))
@@ -337,3 +357,10 @@ COMPACT_SERVING_TABLE_SQL = (
 )
 
 OPEN_ARCHIVE_OR_EMPTY_SQL = f"SELECT {_ARCHIVE_COLS} FROM archive"
+
+UNMAPPED_COMMUNITIES_SQL = (
+    "SELECT o.subreddit, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT o.id) AS BIGINT) AS distinct_ids, "
+    "any_value(t.subreddit) AS likely FROM (SELECT id, subreddit FROM archive a WHERE NOT EXISTS "
+    "(SELECT 1 FROM taxonomy t WHERE t.subreddit = a.subreddit)) o "
+    "LEFT JOIN taxonomy t ON lower(trim(o.subreddit)) = lower(trim(t.subreddit)) GROUP BY o.subreddit"
+)

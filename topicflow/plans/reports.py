@@ -6,7 +6,7 @@ the report as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import STOP_WORDS, TERM_PATTERN, TEXT_FIELDS, all_text, analyze, post_terms
@@ -97,6 +97,21 @@ def served_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy(served_posts(spark, tables_dir, "predicted_category", "ground_truth_category"))
 
 
+def served_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion matrix of current served posts: posts per (weak label, prediction).
+
+    Rows with either side NULL are left out; `share` is the fraction of the
+    label's posts predicted as that topic, so each label's shares sum to 1.
+    """
+    posts = served_posts(spark, tables_dir, "predicted_category", "ground_truth_category").where(
+        F.col("predicted_category").isNotNull() & F.col("ground_truth_category").isNotNull()
+    )
+    cells = posts.groupBy("ground_truth_category", "predicted_category").agg(F.count(F.lit(1)).alias("posts"))
+    per_label = F.sum("posts").over(Window.partitionBy("ground_truth_category"))
+    return cells.select("ground_truth_category", "predicted_category", "posts",
+                        (F.col("posts") / per_label).alias("share"))
+
+
 def analyze_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index-style tokens of each text field of current posts (stop words kept in titles)."""
     fields = ["title", "selftext", "ocr_text", "caption_text", "all_text"]
@@ -279,3 +294,11 @@ KEYWORD_VALUES_SQL = "SELECT id, " + ", ".join(
     f"CASE WHEN length({f}) <= 256 THEN {f} END AS {f}_kw"
     for f in ["title", "selftext", "ocr_text", "caption_text", "all_text"]
 ) + f" FROM ({CURRENT_SERVED_SQL})"
+
+SERVED_CONFUSION_SQL = (
+    f"SELECT ground_truth_category, predicted_category, posts, "
+    f"posts / sum(posts) OVER (PARTITION BY ground_truth_category) AS share FROM ("
+    f"SELECT ground_truth_category, predicted_category, CAST(count(*) AS BIGINT) AS posts FROM ({CURRENT_SERVED_SQL}) "
+    f"WHERE predicted_category IS NOT NULL AND ground_truth_category IS NOT NULL "
+    f"GROUP BY ground_truth_category, predicted_category)"
+)
