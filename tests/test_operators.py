@@ -159,3 +159,12 @@ def test_current_posts_reads_only_needed_columns(spark, data_dir):
     plan = current_posts(served, ["predicted_category"])._jdf.queryExecution().executedPlan().toString()
     assert "all_text" not in plan and "title" not in plan
     assert latest_served_rows(served).count() == served.select("id").distinct().count()
+
+
+def test_exclude_archived_small_batch_path_agrees(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    subs = C.latest_polls(read_table(spark, tables, "submissions")).where(C.is_image_post()).select("id", "url")
+    archive = read_table(spark, tables, "archive")
+    a = sorted(map(tuple, C.exclude_archived(subs, archive).collect()))
+    b = sorted(map(tuple, C.exclude_archived(subs, archive, max_broadcast_ids=1_000_000).collect()))
+    assert a == b and len(a) > 0

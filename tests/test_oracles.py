@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly what the SQL returns,
+"""Every job with a result SQL statement returns exactly what the SQL returns,
 on regular tables and on the small tables with nulls and repeated keys."""
 
 import pytest
@@ -54,6 +54,6 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, tables, job, sql):
+def test_job_matches_result_sql(spark, data_dir, tables, job, sql):
     tables_dir = f"{data_dir}/{tables}"
     assert_same(job(spark, tables_dir), tables_dir, sql)

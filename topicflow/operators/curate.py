@@ -78,12 +78,21 @@ def filter_image_posts(df: DataFrame) -> DataFrame:
     return df.where(is_image_post())
 
 
-def exclude_archived(new: DataFrame, archive: DataFrame) -> DataFrame:
+def exclude_archived(new: DataFrame, archive: DataFrame, max_broadcast_ids: int | None = None) -> DataFrame:
     """Rows of `new` whose id is not in the archive, once per id.
 
     The archive's ids are deduplicated map-side before the anti-join, so a
-    repeated id in the archive costs nothing extra in the shuffle.
+    repeated id in the archive costs nothing extra in the shuffle. With
+    `max_broadcast_ids`, a batch whose distinct ids are counted to be at most
+    that many is broadcast to filter the archive's id column in place: the
+    archive is scanned for one column and never shuffled, and the ids it
+    shares with the batch (a subset of the batch) are broadcast back.
     """
+    if max_broadcast_ids is not None:
+        ids = new.select("id").where(F.col("id").isNotNull()).distinct()
+        if ids.count() <= max_broadcast_ids:
+            seen = archive.select("id").join(F.broadcast(ids), "id", "left_semi").distinct()
+            return new.join(F.broadcast(seen), "id", "left_anti").dropDuplicates(["id"])
     return new.join(distinct_keys(archive, "id"), "id", "left_anti").dropDuplicates(["id"])
 
 

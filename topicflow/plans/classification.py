@@ -112,7 +112,7 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.tfidf_vectors(tf, FT.idf_weights(tf, docs))
 
 
-# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# Result SQL (DuckDB, over the tables as views of the same names) stating
 # what the tokenizer job returns; the tests compare the job with it.
 
 _WS = "[ \\t\\n\\x0B\\f\\r]"

@@ -106,7 +106,7 @@ def build_dataset(submissions: DataFrame, taxonomy: DataFrame, images: DataFrame
     latest = flatten_submissions(latest_polls(submissions), keep=["fetched_at", "is_self", "is_video", "post_hint"])
     chosen = newest_per_category(latest, taxonomy, n, n_categories).drop("rank", "category", "category_id")
     existing = read_archive_table(submissions.sparkSession, archive_root, exclude_batch=batch_id)
-    fresh = exclude_archived(chosen.where(is_image_post()), existing)
+    fresh = exclude_archived(chosen.where(is_image_post()), existing, MAX_BROADCAST_NAMES)
     accepted, pool = fetch_then_accept(fresh, images, fetcher_factory)
     enriched = enrich_posts(accepted, pool, ocr_factory, captioner_factory)
     rows = archive_rows(enriched).persist()

@@ -223,7 +223,7 @@ def open_archive_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# Result SQL (DuckDB, over the tables as views of the same names) stating
 # what the jobs above return; the tests compare each job with it.
 
 _FLAT = ("id, url, title, selftext, subreddit.display_name AS subreddit, score, num_comments, created_utc, "

@@ -171,7 +171,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clouds.unionByName(other).unionByName(share).unionByName(stacked)
 
 
-# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# Result SQL (DuckDB, over the tables as views of the same names) stating
 # what the jobs above return; the tests compare each job with it.
 
 TOP_K, SHARE_K, TOPICS, MAX_AUTO_BUCKETS = R.TOP_K, R.SHARE_K, R.TOPICS, R.MAX_AUTO_BUCKETS

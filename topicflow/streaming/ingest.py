@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from topicflow.operators.curate import archive_rows, exclude_archived, flatten_submissions
 from topicflow.operators.messages import to_messages
 from topicflow.operators.versions import first_by
-from topicflow.plans.collection import accept_posts, enrich_posts, fetch_then_accept, readable_names
+from topicflow.plans.collection import (
+    MAX_BROADCAST_NAMES,
+    accept_posts,
+    enrich_posts,
+    fetch_then_accept,
+    readable_names,
+)
 from topicflow.sources.archive import append_archive, read_archive_table
 
 
@@ -44,7 +50,7 @@ def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, readab
     if save:
         existing = read_archive_table(spark, archive_root, exclude_batch=f"s{batch_id}")
         first = first_by(enriched, ["id"], ["fetched_at"])
-        new = exclude_archived(first, existing)
+        new = exclude_archived(first, existing, MAX_BROADCAST_NAMES)
         append_archive(archive_rows(new), archive_root, f"s{batch_id}")
     enriched.unpersist()
     polls.unpersist()
