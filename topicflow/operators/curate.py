@@ -13,7 +13,7 @@ from topicflow.functions.time import epoch_to_timestamp
 from topicflow.functions.values import finite_or_null, sanitize_non_finite
 from topicflow.operators.taxonomy import attach_label, in_taxonomy
 from topicflow.operators.versions import distinct_keys, latest_by
-from topicflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_REQUIRED, ARCHIVE_SCHEMA, POST_FIELDS, SUBMISSION_SCHEMA
+from topicflow.schemas import ARCHIVE_REQUIRED, ARCHIVE_SCHEMA, POST_FIELDS, SUBMISSION_SCHEMA
 
 
 def _field(df: DataFrame, path: str) -> Column:
