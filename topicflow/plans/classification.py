@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def training_job(archive: DataFrame, taxonomy: DataFrame, model_path: str,
     test = rows.where(F.col("side") == "test")
     model = CL.train_classifier(train)
     CL.save_model(model, model_path)
-    scored = CL.load_model(model_path).transform(test)
+    scored = model.transform(test)
     metrics = CL.evaluate(scored).first()
     counts = rows.groupBy("side").count().collect()
     sizes = {r["side"]: r["count"] for r in counts}
@@ -64,11 +65,11 @@ def train_topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensure_model(spark: SparkSession, tables_dir: str) -> str:
-    """The saved classifier for these tables, training it first if none is saved."""
+    """Path of the saved classifier for these tables, training it first if none is saved."""
     path = model_location(spark, tables_dir)
     try:
-        CL.load_model(path)
-    except Exception:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException:
         train_topic_classifier(spark, tables_dir).collect()
     return path
 
