@@ -1,5 +1,7 @@
 """Archive storage: the strict CSV dialect, the empty archive, and idempotent appends."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,12 @@ def test_retried_append_adds_nothing(spark, scratch):
     assert table.count() == 3 and table.columns == ARCHIVE_COLUMNS
     assert AR.read_archive_table(spark, root, exclude_batch=2).count() == 2
     assert table.where(F.col("id") == "a1").count() == 2
+
+
+def test_retry_keeps_the_earlier_attempt_on_disk(spark, scratch):
+    root = f"{scratch}/kept"
+    rows = sample_rows(spark)
+    first = AR.append_archive(rows, root, 7)
+    second = AR.append_archive(rows.limit(1), root, 7)
+    assert first != second and os.path.isdir(first.replace("file:", ""))
+    assert AR.read_archive_table(spark, root).count() == 1

@@ -9,7 +9,7 @@ from topicflow.operators.messages import split_rejects
 from topicflow.plans.classification import training_job
 from topicflow.session import read_table
 from topicflow.sources import streams as ST
-from topicflow.streaming.classify import classify_stream, process_batch, read_serving
+from topicflow.streaming.classify import classify_stream, process_batch, read_rejects, read_serving
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def test_restart_equals_single_run_and_batch(spark, data_dir, scratch, model_pat
     assert restarted.count() == single.count()
     good, bad = split_rejects(read_table(spark, tables, "messages"))
     assert restarted.count() == good.select("id").distinct().count()
-    assert spark.read.parquet(f"{scratch}/run-a/rejects").count() == bad.count()
+    assert read_rejects(spark, f"{scratch}/run-a/rejects").count() == bad.count()
     assert restarted.where(F.col("predicted_category").isNull()).count() == 0
 
 

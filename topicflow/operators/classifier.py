@@ -9,14 +9,18 @@ the prediction is the topic with the largest margin.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.operators.features import NUM_FEATURES
 from topicflow.operators.taxonomy import CATEGORY_NAMES, category_name
+from topicflow.sources.batches import new_attempt
 
 TEXT_COL = "all_text"
 LABEL_COL = "label"
@@ -71,10 +75,30 @@ def evaluate(predictions: DataFrame, label: str = LABEL_COL, prediction: str = "
     return predictions.agg(F.count(F.lit(1)).alias("rows"), acc.alias("accuracy"), (F.lit(1.0) - acc).alias("test_error"))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save the fitted pipeline, overwriting the previous one."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save the fitted pipeline as the newest version under `path`; returns its folder.
+
+    Loading `path` takes the newest version, so a save supersedes the last
+    model without deleting it.
+    """
+    target = f"{path.rstrip('/')}/version={new_attempt()}"
+    model.write().save(target)
+    return target
+
+
+def model_versions(path: str) -> list[str]:
+    """Saved versions under `path`, oldest first."""
+    spark = SparkSession.getActiveSession()
+    try:
+        files = spark.read.text(f"{path.rstrip('/')}/version=*/metadata").select(F.input_file_name().alias("f"))
+    except AnalysisException:
+        return []
+    return sorted({re.search(r"version=([^/]+)", r.f).group(1) for r in files.collect()})
 
 
 def load_model(path: str) -> PipelineModel:
+    """The newest version saved under `path` (or the model saved at `path` itself)."""
+    versions = model_versions(path)
+    if versions:
+        return PipelineModel.load(f"{path.rstrip('/')}/version={versions[-1]}")
     return PipelineModel.load(path)

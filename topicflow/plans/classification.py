@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +66,7 @@ def train_topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ensure_model(spark: SparkSession, tables_dir: str) -> str:
     """Path of the saved classifier for these tables, training it first if none is saved."""
     path = model_location(spark, tables_dir)
-    try:
-        spark.read.text(f"{path}/metadata")
-    except AnalysisException:
+    if not CL.model_versions(path):
         train_topic_classifier(spark, tables_dir).collect()
     return path
 

@@ -2,9 +2,10 @@
 
 Both paths keep image posts whose stored file decodes (fetching missing files
 first), enrich them with the user's OCR and captioning backends, and append
-unseen ids to the archive table. The archive appends per batch into its own
-folder with overwrite, and the anti-join against the archive skips that
-folder, so a retried batch neither loses nor repeats a post.
+unseen ids to the archive table. The archive appends per batch into a new
+attempt of its own folder (readers keep the newest attempt), and the anti-join
+against the archive skips that batch, so a retried batch neither loses nor
+repeats a post.
 """
 
 from __future__ import annotations

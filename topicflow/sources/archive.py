@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from topicflow.operators.curate import to_archive_columns
 from topicflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
+from topicflow.sources.batches import newest_attempts, write_batch
 
 CSV_OPTIONS = {
     "header": "true",
@@ -71,7 +72,7 @@ def write_archive_csv(df: DataFrame, path: str, single_file: bool = False) -> No
     out = to_archive_columns(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').option(
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').option(
         "quoteAll", "false"
     ).csv(path)
 
@@ -80,38 +81,53 @@ def empty_archive(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ARCHIVE_SCHEMA)
 
 
-def open_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The archive at `path`, or an empty table with the archive columns if none exists."""
+def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     try:
-        if fmt == "csv":
-            return read_archive_csv(spark, path)
-        df = spark.read.format(fmt).load(path)
+        return spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return empty_archive(spark)
+            return None
         raise
-    return to_archive_columns(df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df)
+
+
+def open_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The archive at `path`, or an empty table with the archive columns if none exists.
+
+    A location written by `append_archive` yields the newest attempt of each batch.
+    """
+    if fmt == "csv":
+        try:
+            return read_archive_csv(spark, path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return empty_archive(spark)
+            raise
+    df = _load(spark, path, fmt)
+    if df is None:
+        return empty_archive(spark)
+    if BATCH_COLUMN in df.columns:
+        df = newest_attempts(df, BATCH_COLUMN).drop(BATCH_COLUMN)
+    return to_archive_columns(df)
 
 
 def append_archive(df: DataFrame, root: str, batch_id: str | int) -> str:
-    """Append one batch of archive rows under `root`, in its own batch folder.
+    """Append one batch of archive rows under `root`, in a new attempt of its batch folder.
 
-    The folder is written with overwrite, so a retried batch replaces itself
-    instead of adding its rows twice. Returns the folder written.
+    Readers keep only the newest attempt of each batch, so a retried batch
+    replaces the earlier attempt instead of adding its rows twice, and nothing
+    already written is deleted. Returns the folder written.
     """
-    target = f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    to_archive_columns(df).write.mode("overwrite").parquet(target)
-    return target
+    return write_batch(to_archive_columns(df), root, BATCH_COLUMN, batch_id)
 
 
 def read_archive_table(spark: SparkSession, root: str, exclude_batch: str | int | None = None) -> DataFrame:
     """All batches appended under `root` (empty if none), optionally without one batch."""
     if exclude_batch is None:
         return open_archive(spark, root)
-    try:
-        raw = spark.read.parquet(root)
-    except AnalysisException:
+    raw = _load(spark, root, "parquet")
+    if raw is None:
         return empty_archive(spark)
     if BATCH_COLUMN not in raw.columns:
         return to_archive_columns(raw)
-    return to_archive_columns(raw.where(F.col(BATCH_COLUMN).cast("string") != F.lit(str(exclude_batch))))
+    current = newest_attempts(raw, BATCH_COLUMN)
+    return to_archive_columns(current.where(F.col(BATCH_COLUMN).cast("string") != F.lit(str(exclude_batch))))

@@ -1,8 +1,9 @@
 """Live classification: post topic -> decode -> label -> classify -> serving table.
 
-Every micro-batch writes its rows into its own `batch_id=` folder with
-overwrite, so a retried batch replaces itself; readers resolve the current row
-per id by the greatest (batch_id, msg_offset). Messages without a post id go
+Every micro-batch writes its rows into a new attempt folder under its own
+`batch_id=` folder; a retried batch writes exact copies of its rows, which the
+resolution of the current row per id (greatest (batch_id, msg_offset))
+collapses, so a retry changes nothing and nothing is deleted. Messages without a post id go
 to a reject folder per batch. The model is loaded once when the query starts
 and applied inside `foreachBatch` (a fitted one-vs-rest pipeline cannot be
 applied to a streaming DataFrame directly).
@@ -22,6 +23,7 @@ from topicflow.operators.messages import split_rejects
 from topicflow.operators.taxonomy import attach_label
 from topicflow.operators.versions import latest_by
 from topicflow.schemas import SERVING_COLUMNS, SERVING_SCHEMA
+from topicflow.sources.batches import newest_attempts, write_batch
 
 BATCH_COLUMN = "batch_id"
 
@@ -52,8 +54,8 @@ def process_batch(batch: DataFrame, batch_id: int, model: PipelineModel, taxonom
     """One micro-batch: rejects to their folder, served rows to the serving table."""
     batch = batch.persist()
     good, bad = split_rejects(batch)
-    bad.write.mode("overwrite").parquet(f"{reject_root}/{BATCH_COLUMN}={batch_id}")
-    serving_rows(good, model, taxonomy).write.mode("overwrite").parquet(f"{serving_root}/{BATCH_COLUMN}={batch_id}")
+    write_batch(bad, reject_root, BATCH_COLUMN, batch_id)
+    write_batch(serving_rows(good, model, taxonomy), serving_root, BATCH_COLUMN, batch_id)
     batch.unpersist()
 
 
@@ -82,5 +84,11 @@ def read_serving(spark: SparkSession, serving_root: str) -> DataFrame:
         log = spark.read.parquet(serving_root)
     except Exception:
         return spark.createDataFrame([], SERVING_SCHEMA)
+    log = newest_attempts(log, BATCH_COLUMN)
     current = latest_by(log.select(*SERVING_COLUMNS, BATCH_COLUMN, "msg_offset"), ["id"], [BATCH_COLUMN, "msg_offset"])
     return current.select(*SERVING_COLUMNS)
+
+
+def read_rejects(spark: SparkSession, reject_root: str) -> DataFrame:
+    """Rejected messages of all batches (newest attempt of each)."""
+    return newest_attempts(spark.read.parquet(reject_root), BATCH_COLUMN)

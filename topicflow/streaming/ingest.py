@@ -2,9 +2,9 @@
 archive (unseen ids, once) and the post topic (every accepted post).
 
 Each micro-batch runs in `foreachBatch`; the archive is appended per batch into
-its own folder with overwrite, and the anti-join against the archive skips that
-folder, so a batch replayed after a restart from the checkpoint rewrites itself
-and no id is archived twice. The two sinks do not commit together; the message
+a new attempt of its own folder (readers keep the newest attempt), and the
+anti-join against the archive skips that batch, so a batch replayed after a
+restart from the checkpoint supersedes itself and no id is archived twice. The two sinks do not commit together; the message
 side is keyed by id and resolved downstream, which absorbs a repeated batch.
 """
 
@@ -25,6 +25,7 @@ from topicflow.plans.collection import (
     readable_names,
 )
 from topicflow.sources.archive import append_archive, read_archive_table
+from topicflow.sources.batches import write_batch
 
 
 def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, readable: DataFrame,
@@ -44,9 +45,7 @@ def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, readab
         accepted, pool = accept_posts(polls, readable), images
     enriched = enrich_posts(accepted, pool, ocr_factory, captioner_factory).persist()
     if message_sink is not None:
-        to_messages(archive_rows(enriched)).write.mode("overwrite").parquet(
-            f"{message_sink}/batch_id={batch_id}"
-        )
+        write_batch(to_messages(archive_rows(enriched)), message_sink, "batch_id", batch_id)
     if save:
         existing = read_archive_table(spark, archive_root, exclude_batch=f"s{batch_id}")
         first = first_by(enriched, ["id"], ["fetched_at"])
