@@ -75,3 +75,24 @@ def test_retry_keeps_the_earlier_attempt_on_disk(spark, scratch):
     second = AR.append_archive(rows.limit(1), root, 7)
     assert first != second and os.path.isdir(first.replace("file:", ""))
     assert AR.read_archive_table(spark, root).count() == 1
+
+
+def test_keyed_table_upserts_and_starts_empty(spark, scratch):
+    from topicflow.sources.batches import read_upserted, upsert_by_key
+    from topicflow.streaming.classify import new_serving_table, read_serving
+
+    root = f"{scratch}/keyed"
+    upsert_by_key(spark.createDataFrame([("a", 1, 10), ("b", 1, 20)], "id string, msg_offset long, v int"), root, 0)
+    upsert_by_key(spark.createDataFrame([("a", 5, 11)], "id string, msg_offset long, v int"), root, 1)
+    upsert_by_key(spark.createDataFrame([("a", 5, 11)], "id string, msg_offset long, v int"), root, 1)
+    rows = sorted((r.id, r.v) for r in read_upserted(spark, root, ["id"], ["msg_offset"]).collect())
+    assert rows == [("a", 11), ("b", 20)]
+    table = new_serving_table(spark, scratch)
+    assert read_serving(spark, table).count() == 0 and len(read_serving(spark, table).columns) == 15
+
+
+def test_transport_fields_are_dropped(spark):
+    from topicflow.operators.messages import drop_transport_fields
+
+    df = spark.createDataFrame([("u", "1", "h", "d")], "url string, `@version` string, host string, document string")
+    assert drop_transport_fields(df).columns == ["document"]

@@ -46,6 +46,11 @@ def build_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 10, tol: fl
     )
 
 
+def tokenize(df: DataFrame, text_col: str = TEXT_COL, out_col: str = "words") -> DataFrame:
+    """Classifier tokens: lower-cased, split on each white-space character, punctuation kept."""
+    return Tokenizer(inputCol=text_col, outputCol=out_col).transform(df)
+
+
 def check_classes(train: DataFrame, expected=tuple(sorted(CATEGORY_NAMES))) -> None:
     """Fail when the training rows lack one of the classes (the model would not know it)."""
     present = {int(r[0]) for r in train.select(LABEL_COL).distinct().collect() if r[0] is not None}

@@ -74,3 +74,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def preview(df: DataFrame, n: int = 20, truncate: bool = True):
+    """Print rows of a batch, or start a console sink for a stream (returned)."""
+    if df.isStreaming:
+        return df.writeStream.format("console").option("numRows", n).option("truncate", truncate).start()
+    df.show(n, truncate)
+    return None

@@ -77,6 +77,15 @@ def write_archive_csv(df: DataFrame, path: str, single_file: bool = False) -> No
     ).csv(path)
 
 
+def write_archive(df: DataFrame, path: str, fmt: str = "parquet", batch_id: str | int = "batch") -> str:
+    """Save collected posts: an appended batch of the columnar archive, or a new
+    CSV export in the exchange dialect. Returns the location written."""
+    if fmt == "csv":
+        write_archive_csv(df, path)
+        return path
+    return append_archive(df, path, batch_id)
+
+
 def empty_archive(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ARCHIVE_SCHEMA)
 

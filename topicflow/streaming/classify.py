@@ -23,7 +23,7 @@ from topicflow.operators.messages import split_rejects
 from topicflow.operators.taxonomy import attach_label
 from topicflow.operators.versions import latest_by
 from topicflow.schemas import SERVING_COLUMNS, SERVING_SCHEMA
-from topicflow.sources.batches import newest_attempts, write_batch
+from topicflow.sources.batches import new_attempt, newest_attempts, write_batch
 
 BATCH_COLUMN = "batch_id"
 
@@ -89,6 +89,15 @@ def read_serving(spark: SparkSession, serving_root: str) -> DataFrame:
     return current.select(*SERVING_COLUMNS)
 
 
+def new_serving_table(spark: SparkSession, root: str) -> str:
+    """Start an empty serving table (the 15 typed served fields) at a new location
+    under `root` and return it; earlier tables are left in place."""
+    target = f"{root.rstrip('/')}/serving-{new_attempt()}"
+    empty = spark.createDataFrame([], SERVING_SCHEMA).withColumn("msg_offset", F.lit(None).cast("long"))
+    write_batch(empty, target, BATCH_COLUMN, -1)
+    return target
+
+
 def read_rejects(spark: SparkSession, reject_root: str) -> DataFrame:
     """Rejected messages of all batches (newest attempt of each)."""
     return newest_attempts(spark.read.parquet(reject_root), BATCH_COLUMN)
