@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicflow.functions.text import all_text
 from topicflow.functions.time import epoch_to_timestamp
 from topicflow.operators.classifier import classify, load_model
-from topicflow.operators.messages import split_rejects
+from topicflow.operators.messages import parse_envelopes, split_rejects
 from topicflow.operators.taxonomy import attach_label
 from topicflow.operators.versions import latest_by
 from topicflow.schemas import SERVING_COLUMNS, SERVING_SCHEMA
@@ -52,11 +52,11 @@ def serving_rows(decoded: DataFrame, model: PipelineModel, taxonomy: DataFrame)
 def process_batch(batch: DataFrame, batch_id: int, model: PipelineModel, taxonomy: DataFrame,
                   serving_root: str, reject_root: str) -> None:
     """One micro-batch: rejects to their folder, served rows to the serving table."""
-    batch = batch.persist()
-    good, bad = split_rejects(batch)
+    parsed = parse_envelopes(batch).persist()
+    good, bad = split_rejects(parsed)
     write_batch(bad, reject_root, BATCH_COLUMN, batch_id)
     write_batch(serving_rows(good, model, taxonomy), serving_root, BATCH_COLUMN, batch_id)
-    batch.unpersist()
+    parsed.unpersist()
 
 
 def classify_stream(messages: DataFrame, model_path: str, taxonomy: DataFrame, serving_root: str,
