@@ -199,14 +199,15 @@ def compact_served(served: DataFrame, target: str) -> DataFrame:
 
     Never in place: `target` must be a new location (an existing one is an
     error). The version columns are kept, so the compacted table can itself be
-    compacted again, which changes nothing. The write is rebalanced by date:
+    compacted again, which changes nothing. Dates are UTC calendar days
+    whatever the session time zone. The write is rebalanced by date:
     AQE merges small date partitions and splits a date holding a large share.
     Returns the compacted table read back.
     """
     current = resolve_served(served)
     if dict(current.dtypes)["created_timestamp"] == "string":
         current = current.withColumn("created_timestamp", parse_timestamp("created_timestamp"))
-    out = current.withColumn("created_date", F.to_date("created_timestamp"))
+    out = current.withColumn("created_date", F.to_date(F.substring(format_timestamp("created_timestamp"), 1, 10)))
     out.hint("rebalance", "created_date").write.mode("errorifexists").partitionBy("created_date").parquet(target)
     return served.sparkSession.read.parquet(target).drop("created_date")
 
