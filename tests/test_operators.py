@@ -168,3 +168,14 @@ def test_exclude_archived_small_batch_path_agrees(spark, data_dir):
     a = sorted(map(tuple, C.exclude_archived(subs, archive).collect()))
     b = sorted(map(tuple, C.exclude_archived(subs, archive, max_broadcast_ids=1_000_000).collect()))
     assert a == b and len(a) > 0
+
+
+def test_approximate_clouds_do_not_depend_on_arrow_batch_size(spark, data_dir):
+    from topicflow.operators.media import media_batches
+
+    posts = PR._with_terms(PR.served_posts(spark, f"{data_dir}/sf0.01", "predicted_category", "all_text")).repartition(4)
+    posts = posts.persist()
+    default = sorted(map(tuple, R.approx_top_terms(posts, "terms", "predicted_category", key="id").collect()))
+    with media_batches(spark, 7):
+        tiny = sorted(map(tuple, R.approx_top_terms(posts, "terms", "predicted_category", key="id").collect()))
+    assert default == tiny

@@ -153,15 +153,29 @@ APPROX_SLACK = 0.004
 
 
 def _shard_heavy_terms(slack: float):
+    """Per partition: exact (category, term) post counts, aggregated batch by batch
+    so memory follows the partition's vocabulary, not its rows; then only terms
+    above `slack` times the partition's posts of the category are forwarded."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
+        counts, posts, last = None, {}, None
+        for b in batches:
+            if not len(b):
+                continue
+            c = b.groupby(["category", "term"]).size()
+            counts = c if counts is None else counts.add(c, fill_value=0)
+            n = b.groupby("category")["_post"].nunique()
+            first = (b["category"].iloc[0], b["_post"].iloc[0])
+            if first == last:
+                n[first[0]] -= 1
+            for cat, k in n.items():
+                posts[cat] = posts.get(cat, 0) + int(k)
+            last = (b["category"].iloc[-1], b["_post"].iloc[-1])
+        if counts is None:
             return
-        pdf = pd.concat(parts, ignore_index=True)
-        posts = pdf.groupby("category")["_post"].nunique()
-        counts = pdf.groupby(["category", "term"]).size().rename("posts").reset_index()
-        floor = counts["category"].map((posts * slack).astype("int64"))
-        kept = counts[counts["posts"] > floor]
+        out = counts.rename("posts").reset_index()
+        floor = out["category"].map({k: int(v * slack) for k, v in posts.items()})
+        kept = out[out["posts"] > floor]
         yield kept[["category", "term", "posts"]].astype({"posts": "int64"})
 
     return run
