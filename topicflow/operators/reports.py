@@ -69,9 +69,10 @@ def top_terms_other(posts: DataFrame, terms: str = "terms", by: str = "predicted
     """Per category, posts with at least one term but none of the category's top k.
 
     The top lists are at most k terms per category, so the lookup is bounded by
-    the number of categories; it is broadcast after a size check.
+    the number of categories; it is persisted, counted and then broadcast.
+    Persist `posts` when it is costly to recompute: it is read twice.
     """
-    top = top_terms(posts, terms, by, k).groupBy("category").agg(F.collect_list("term").alias("_top"))
+    top = top_terms(posts, terms, by, k).groupBy("category").agg(F.collect_list("term").alias("_top")).persist()
     top = broadcast_if_small(top, 10_000)
     p = posts.where(F.col(by).isNotNull()).select(F.col(by).alias("category"), F.col(terms).alias("_terms"))
     joined = p.join(top, "category", "left")

@@ -48,7 +48,7 @@ def top_terms_by_ground_truth(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_terms_other(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 'Other' bucket of each cloud: posts with terms, none of them in the top 25."""
-    posts = _with_terms(served_posts(spark, tables_dir, "predicted_category", "all_text"))
+    posts = _with_terms(served_posts(spark, tables_dir, "predicted_category", "all_text")).persist()
     return R.top_terms_other(posts, "terms", "predicted_category")
 
 
