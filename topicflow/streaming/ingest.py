@@ -4,8 +4,9 @@ archive (unseen ids, once) and the post topic (every accepted post).
 Each micro-batch runs in `foreachBatch`; the archive is appended per batch into
 a new attempt of its own folder (readers keep the newest attempt), and the
 anti-join against the archive skips that batch, so a batch replayed after a
-restart from the checkpoint supersedes itself and no id is archived twice. The two sinks do not commit together; the message
-side is keyed by id and resolved downstream, which absorbs a repeated batch.
+restart from the checkpoint supersedes itself and no id is archived twice.
+The two sinks do not commit together; messages are keyed by id and resolved
+downstream, which absorbs a repeated batch.
 """
 
 from __future__ import annotations
@@ -60,8 +61,8 @@ def ingest_stream(feed: DataFrame, images: DataFrame, archive_root: str, message
                   captioner_factory: Callable | None = None, save: bool = True, available_now: bool = False):
     """Start the ingestion stream over a submission feed (see `read_submission_feed`).
 
-    `save=False` only forwards. Progress is checkpointed; a restarted batch
-    rewrites its own archive folder, so no id is archived twice.
+    `save=False` only forwards. Progress is checkpointed; a replayed batch
+    supersedes its own archive attempt, so no id is archived twice.
     """
     readable = readable_names(images).persist()
 
