@@ -49,45 +49,32 @@ def enrich_posts(posts: DataFrame, images: DataFrame, ocr_factory: Callable | No
     """Add `ocr_text` and `caption_text` from the backends, run on the posts' images only.
 
     The batch's file names pick the images with a size-checked broadcast
-    semi-join, so image bytes are filtered in place and never shuffled.
+    semi-join, so image bytes are filtered in place and never shuffled, and
+    both models run in one pass over each image's bytes.
     """
     names = posts.select(F.col("img_filename").alias("image_name")).distinct()
     files = images.select(path_basename("path").alias("image_name"), "content").join(
         broadcast_if_small(names, MAX_BROADCAST_NAMES), "image_name", "left_semi"
     )
-    out = posts
-    spark = posts.sparkSession
-    with MD.media_batches(spark):
-        if ocr_factory is not None:
-            texts = MD.extract_text(files, ocr_factory).where(F.col("error").isNull()).select(
-                F.col("image_name").alias("img_filename"), "ocr_text"
-            ).dropDuplicates(["img_filename"])
-            out = out.drop("ocr_text").join(texts, "img_filename", "left")
-        else:
-            out = out.withColumn("ocr_text", F.lit(None).cast("string"))
-        if captioner_factory is not None:
-            caps = MD.caption_images(files, captioner_factory).where(F.col("error").isNull()).select(
-                F.col("image_name").alias("img_filename"), "caption_text"
-            ).dropDuplicates(["img_filename"])
-            out = out.drop("caption_text").join(caps, "img_filename", "left")
-        else:
-            out = out.withColumn("caption_text", F.lit(None).cast("string"))
-    return out
+    texts = MD.describe_images(files, ocr_factory, captioner_factory).where(F.col("error").isNull()).select(
+        F.col("image_name").alias("img_filename"), "ocr_text", "caption_text"
+    ).dropDuplicates(["img_filename"])
+    return posts.drop("ocr_text", "caption_text").join(texts, "img_filename", "left")
 
 
 def fetch_then_accept(posts: DataFrame, images: DataFrame, fetcher_factory: Callable | None) -> tuple[DataFrame, DataFrame]:
     """Fetch files of image posts not stored yet, then accept posts with a readable file.
 
     Returns (accepted posts, the images to enrich from: stored plus newly fetched).
+    Run the actions inside `media_batches` to keep backend batches short.
     """
     pool = images.select("path", "content")
     if fetcher_factory is not None:
         named = posts.where(is_image_post()).withColumn("img_filename", media_filename("id", "url"))
         names = images.select(path_basename("path").alias("image_name"))
-        with MD.media_batches(posts.sparkSession):
-            fetched = MD.fetch_media(MD.fetch_candidates(named, names), fetcher_factory).where(
-                F.col("error").isNull() & F.col("content").isNotNull()
-            ).select(F.col("img_filename").alias("path"), "content").persist()
+        fetched = MD.fetch_media(MD.fetch_candidates(named, names), fetcher_factory).where(
+            F.col("error").isNull() & F.col("content").isNotNull()
+        ).select(F.col("img_filename").alias("path"), "content").persist()
         pool = pool.unionByName(fetched)
     readable = readable_names(pool)
     return accept_posts(posts, readable), pool
@@ -105,12 +92,12 @@ def build_dataset(submissions: DataFrame, taxonomy: DataFrame, images: DataFrame
     """
     check_quota_size(n, n_categories)
     latest = flatten_submissions(latest_polls(submissions), keep=["fetched_at", "is_self", "is_video", "post_hint"])
-    chosen = newest_per_category(latest, taxonomy, n, n_categories).drop("rank", "category", "category_id")
+    chosen = newest_per_category(latest, taxonomy, n, n_categories).drop("rank", "category", "category_id").persist()
     existing = read_archive_table(submissions.sparkSession, archive_root, exclude_batch=batch_id)
     fresh = exclude_archived(chosen.where(is_image_post()), existing, MAX_BROADCAST_NAMES)
-    accepted, pool = fetch_then_accept(fresh, images, fetcher_factory)
-    enriched = enrich_posts(accepted, pool, ocr_factory, captioner_factory)
-    rows = archive_rows(enriched).persist()
-    target = append_archive(rows, archive_root, batch_id)
-    rows.unpersist()
+    with MD.media_batches(submissions.sparkSession):
+        accepted, pool = fetch_then_accept(fresh, images, fetcher_factory)
+        enriched = enrich_posts(accepted, pool, ocr_factory, captioner_factory)
+        target = append_archive(archive_rows(enriched), archive_root, batch_id)
+    chosen.unpersist()
     return submissions.sparkSession.read.parquet(target)

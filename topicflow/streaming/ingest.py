@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from topicflow.operators.curate import archive_rows, exclude_archived, flatten_submissions
+from topicflow.operators.media import media_batches
 from topicflow.operators.messages import to_messages
 from topicflow.operators.versions import first_by
 from topicflow.plans.collection import (
@@ -39,6 +40,13 @@ def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, readab
     kept poll.
     """
     spark = feed_batch.sparkSession
+    with media_batches(spark):
+        _ingest(spark, feed_batch, batch_id, images, readable, archive_root, message_sink,
+                fetcher_factory, ocr_factory, captioner_factory, save)
+
+
+def _ingest(spark, feed_batch, batch_id, images, readable, archive_root, message_sink,
+            fetcher_factory, ocr_factory, captioner_factory, save) -> None:
     polls = flatten_submissions(feed_batch, keep=["fetched_at", "is_self", "is_video", "post_hint"]).persist()
     if fetcher_factory is not None:
         accepted, pool = fetch_then_accept(polls, images, fetcher_factory)
