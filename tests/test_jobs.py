@@ -66,3 +66,24 @@ def test_dashboard_refresh_equals_the_single_panels(spark, data_dir):
     assert stacked.count() == timeline.count() * len(R.TOPICS)
     total = stacked.agg(F.sum("posts")).first()[0]
     assert total == timeline.select(sum(F.coalesce(F.col(t), F.lit(0)) for t in R.TOPICS).alias("n")).agg(F.sum("n")).first()[0]
+
+
+def test_delivery_lag_quantiles_match_exact_ranks(spark, data_dir):
+    import numpy as np
+
+    tables = f"{data_dir}/sf0.01"
+    lag = {r.category: r for r in messaging.delivery_lag(spark, tables).collect()}
+    from topicflow.operators.messages import decode_messages
+    from topicflow.operators.taxonomy import attach_label
+    rows = attach_label(
+        decode_messages(read_table(spark, tables, "messages"), keep=("timestamp",)).where("id IS NOT NULL"),
+        read_table(spark, tables, "taxonomy"),
+    ).select("category", (F.unix_micros("timestamp") / 1e6 - F.col("created_utc")).alias("lag")).where(
+        F.col("lag").isNotNull() & ~F.isnan("lag")).toPandas()
+    for cat, group in rows.groupby("category"):
+        values = np.sort(group["lag"].to_numpy())
+        r = lag[cat]
+        assert r.messages == len(values) and r.min_lag_s == values[0] and r.max_lag_s == values[-1]
+        for q, got in ((0.5, r.p50_lag_s), (0.9, r.p90_lag_s), (0.99, r.p99_lag_s)):
+            rank = np.searchsorted(values, got, side="right")
+            assert abs(rank / len(values) - q) <= 0.01 + 1 / len(values)

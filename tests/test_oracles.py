@@ -49,6 +49,7 @@ CASES = [
     (classification.tokenize_all_text, classification.TOKENIZE_ALL_TEXT_SQL),
     (reports.served_confusion, reports.SERVED_CONFUSION_SQL),
     (curation.unmapped_communities, curation.UNMAPPED_COMMUNITIES_SQL),
+    (curation.enrichment_coverage, curation.ENRICHMENT_COVERAGE_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ Each function takes a session and the folder holding the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.media import media_filename, url_extension
@@ -13,7 +13,7 @@ from topicflow.functions.text import all_text
 from topicflow.functions.time import epoch_to_timestamp, format_timestamp, parse_timestamp
 from topicflow.operators import curate as C
 from topicflow.operators.enrich import join_captions as join_caption_rows
-from topicflow.operators.enrich import ocr_texts, refresh_enrichment
+from topicflow.operators.enrich import latest_results, ocr_texts, refresh_enrichment
 from topicflow.operators.served import latest_served_rows as resolve_served
 from topicflow.operators.taxonomy import attach_label, communities_by_category as invert_taxonomy
 from topicflow.schemas import SERVING_COLUMNS
@@ -189,6 +189,29 @@ def refresh_archive_enrichment(spark: SparkSession, tables_dir: str) -> DataFram
     return refresh_enrichment(archive, _t(spark, tables_dir, "enrichments"))
 
 
+def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which archived posts have stored OCR text and captions, and from which caption model.
+
+    One row per (has_ocr, has_caption, caption_model) with the distinct archive
+    ids in it and their share of all archived ids; the latest caption of an
+    image names the model. Guides re-runs of the enrichment jobs.
+    """
+    posts = _t(spark, tables_dir, "archive").select("id", "img_filename").dropDuplicates(["id", "img_filename"])
+    enrichments = _t(spark, tables_dir, "enrichments")
+    ocr = ocr_texts(enrichments).select(F.col("image_name").alias("img_filename"), F.lit(True).alias("has_ocr"))
+    captions = latest_results(enrichments, "caption").select(
+        F.col("image_name").alias("img_filename"), F.lit(True).alias("has_caption"), F.col("model").alias("caption_model")
+    )
+    flags = posts.join(ocr, "img_filename", "left").join(captions, "img_filename", "left").select(
+        "id", F.coalesce("has_ocr", F.lit(False)).alias("has_ocr"),
+        F.coalesce("has_caption", F.lit(False)).alias("has_caption"), "caption_model",
+    )
+    per_id = flags.groupBy("id").agg(F.max(F.struct("has_ocr", "has_caption", "caption_model")).alias("_f"))
+    cells = per_id.groupBy("_f.has_ocr", "_f.has_caption", "_f.caption_model").agg(F.count(F.lit(1)).alias("posts"))
+    total = F.sum("posts").over(Window.partitionBy())
+    return cells.select("has_ocr", "has_caption", "caption_model", "posts", (F.col("posts") / total).alias("share"))
+
+
 def latest_served_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The served append log resolved to the current row per post id."""
     return resolve_served(_t(spark, tables_dir, "served"))
@@ -365,3 +388,17 @@ UNMAPPED_COMMUNITIES_SQL = (
     "(SELECT 1 FROM taxonomy t WHERE t.subreddit = a.subreddit)) o "
     "LEFT JOIN taxonomy t ON lower(trim(o.subreddit)) = lower(trim(t.subreddit)) GROUP BY o.subreddit"
 )
+
+ENRICHMENT_COVERAGE_SQL = (
+    "WITH p AS (SELECT DISTINCT id, img_filename FROM archive), "
+    "o AS (SELECT DISTINCT image_name FROM enrichments WHERE kind = 'ocr'), "
+    "c AS (SELECT image_name, model FROM enrichments WHERE kind = 'caption' "
+    "QUALIFY row_number() OVER (PARTITION BY image_name ORDER BY produced_at DESC, model DESC) = 1), "
+    "f AS (SELECT p.id, o.image_name IS NOT NULL AS has_ocr, c.image_name IS NOT NULL AS has_caption, "
+    "c.model AS caption_model FROM p LEFT JOIN o ON p.img_filename = o.image_name "
+    "LEFT JOIN c ON p.img_filename = c.image_name), "
+    "g AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY has_ocr DESC, has_caption DESC, "
+    "caption_model DESC NULLS LAST) = 1) "
+    "SELECT has_ocr, has_caption, caption_model, CAST(count(*) AS BIGINT) AS posts, "
+    "count(*) / sum(count(*)) OVER () AS share FROM g GROUP BY has_ocr, has_caption, caption_model"
+)
