@@ -60,3 +60,13 @@ def test_idf_and_tfidf_match_mllib(spark, data_dir):
         docs.select("id", F.size(classifier_tokens("all_text")).alias("tokens")), "id")
     assert sums.where(F.col("n") != F.col("tokens")).count() == 0
     assert weights.count() == tf.count()
+
+
+def test_prediction_drift_counts_add_up(spark, data_dir):
+    from topicflow.plans.classification import prediction_drift
+
+    tables = f"{data_dir}/sf0.01"
+    rows = prediction_drift(spark, tables).collect()
+    served = read_table(spark, tables, "served").dropDuplicates(["id"]).where("predicted_category IS NOT NULL")
+    assert sum(r.posts for r in rows) == served.count()
+    assert all(0 <= r.changed <= r.posts for r in rows)

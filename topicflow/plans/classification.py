@@ -81,6 +81,24 @@ def score_archive_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.classify(model, posts).select("id", "title", "subreddit", "label_category", "predicted_category")
 
 
+def prediction_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served predictions against a re-score with the current model.
+
+    Current served posts (one per id) are re-classified from their stored
+    `all_text`; per stored predicted topic: posts, how many the current model
+    would label differently, and that share. Decides when the serving table
+    needs a backfill after retraining.
+    """
+    model = CL.load_model(ensure_model(spark, tables_dir))
+    served = read_table(spark, tables_dir, "served").select("id", "batch_id", "msg_offset", "predicted_category", "all_text")
+    current = latest_served_rows(served).where(F.col("predicted_category").isNotNull())
+    rescored = CL.classify(model, current.withColumn("all_text", F.coalesce("all_text", F.lit(""))), "rescored")
+    changed = F.col("rescored") != F.col("predicted_category")
+    return rescored.groupBy("predicted_category").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(changed).alias("changed")
+    ).select("predicted_category", "posts", "changed", (F.col("changed") / F.col("posts")).alias("changed_share"))
+
+
 def tokenize_all_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classifier tokens of each archived post's training text, punctuation kept."""
     archive = read_table(spark, tables_dir, "archive").select("id", training_text().alias("all_text"))
