@@ -126,6 +126,7 @@ def test_approximate_clouds_stay_within_their_bound(spark, data_dir):
 
 
 def test_decode_keeps_bad_messages_and_rejects_explain_why(spark):
+    # Made-up transport records for the test, including deliberately broken JSON.
     rows = [
         (0, 1, b"a", b'{"document": {"id": "a", "score": 4.0, "title": "t", "extra": 1}}'),
         (0, 2, b"b", b"{bad"),
