@@ -101,3 +101,12 @@ def new_serving_table(spark: SparkSession, root: str) -> str:
 def read_rejects(spark: SparkSession, reject_root: str) -> DataFrame:
     """Rejected messages of all batches (newest attempt of each)."""
     return newest_attempts(spark.read.parquet(reject_root), BATCH_COLUMN)
+
+
+def compact_stream_table(spark: SparkSession, serving_root: str, target: str) -> DataFrame:
+    """Compact a streamed serving table (newest attempt of each batch, then the
+    current row per id) into a new location partitioned by UTC creation date."""
+    from topicflow.plans.curation import compact_served
+
+    log = newest_attempts(spark.read.parquet(serving_root), BATCH_COLUMN)
+    return compact_served(log, target)
