@@ -38,10 +38,22 @@ def readable_names(images: DataFrame) -> DataFrame:
     return MD.decoded_images(images).where("decodes").select("image_name").distinct()
 
 
-def accept_posts(posts: DataFrame, readable: DataFrame) -> DataFrame:
-    """Image posts whose stored file `<id>.<ext>` exists and decodes."""
+def accept_posts(posts: DataFrame, readable: DataFrame, max_broadcast_names: int | None = MAX_BROADCAST_NAMES) -> DataFrame:
+    """Image posts whose stored file `<id>.<ext>` exists and decodes.
+
+    When the posts' file names are counted to be at most `max_broadcast_names`
+    (a micro-batch), they are broadcast to filter the large set of readable
+    names in place; the few matches are broadcast back, so neither side is
+    shuffled.
+    """
     named = posts.where(is_image_post()).withColumn("img_filename", media_filename("id", "url"))
-    return named.join(readable.withColumnRenamed("image_name", "img_filename"), "img_filename", "left_semi")
+    names = readable.withColumnRenamed("image_name", "img_filename")
+    if max_broadcast_names is not None:
+        wanted = named.select("img_filename").where(F.col("img_filename").isNotNull()).distinct()
+        if wanted.count() <= max_broadcast_names:
+            hits = names.join(F.broadcast(wanted), "img_filename", "left_semi")
+            return named.join(F.broadcast(hits), "img_filename", "left_semi")
+    return named.join(names, "img_filename", "left_semi")
 
 
 def enrich_posts(posts: DataFrame, images: DataFrame, ocr_factory: Callable | None,
