@@ -87,3 +87,18 @@ def test_delivery_lag_quantiles_match_exact_ranks(spark, data_dir):
         for q, got in ((0.5, r.p50_lag_s), (0.9, r.p90_lag_s), (0.99, r.p99_lag_s)):
             rank = np.searchsorted(values, got, side="right")
             assert abs(rank / len(values) - q) <= 0.01 + 1 / len(values)
+
+
+def test_incremental_compaction_equals_full_and_is_stable(spark, data_dir, scratch):
+    from topicflow.plans.curation import compact_incrementally, compact_served
+
+    served = read_table(spark, f"{data_dir}/odd", "served")
+    cut = served.approxQuantile("batch_id", [0.5], 0.0)[0]
+    full = compact_served(served, f"{scratch}/full")
+    first = compact_served(served.where(F.col("batch_id") <= cut), f"{scratch}/first")
+    merged = compact_incrementally(first, served.where(F.col("batch_id") > cut), f"{scratch}/merged")
+    again = compact_served(full, f"{scratch}/again")
+    assert full.count() == served.select("id").distinct().count()
+    for other in (merged, again):
+        assert other.exceptAll(full.select(*other.columns)).count() == 0
+        assert full.exceptAll(other.select(*full.columns)).count() == 0

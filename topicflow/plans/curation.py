@@ -235,6 +235,19 @@ def compact_served(served: DataFrame, target: str) -> DataFrame:
     return served.sparkSession.read.parquet(target).drop("created_date")
 
 
+def compact_incrementally(compacted: DataFrame, new_log: DataFrame, target: str) -> DataFrame:
+    """Merge only the log batches written since the last compaction into it.
+
+    The compacted table keeps its version columns, so resolving the union of it
+    and the new batches gives the same table as compacting the whole log, while
+    reading just the new part of the log. Written to the new location `target`.
+    """
+    if dict(new_log.dtypes)["created_timestamp"] == "string":
+        new_log = new_log.withColumn("created_timestamp", parse_timestamp("created_timestamp"))
+    merged = compacted.select(*new_log.columns).unionByName(new_log)
+    return compact_served(merged, target)
+
+
 def compact_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the served append log into one row per id at a new location."""
     target = fresh_location(spark, "serving-compacted")
