@@ -70,3 +70,9 @@ def test_prediction_drift_counts_add_up(spark, data_dir):
     served = read_table(spark, tables, "served").dropDuplicates(["id"]).where("predicted_category IS NOT NULL")
     assert sum(r.posts for r in rows) == served.count()
     assert all(0 <= r.changed <= r.posts for r in rows)
+
+
+def test_idf_is_fitted_on_training_rows_only(trained):
+    _, path, metrics = trained
+    idf_stage = CL.load_model(path).stages[2]
+    assert idf_stage.numDocs == metrics.train_rows
