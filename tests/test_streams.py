@@ -83,3 +83,37 @@ def test_feed_keeps_taxonomy_communities_once_per_poll(spark, data_dir, scratch)
     expected = subs.where(F.col("subreddit.display_name").isin(names)).select("id", "fetched_at").distinct()
     assert out.count() == expected.count()
     assert out.select("id", "fetched_at").exceptAll(expected).count() == 0
+
+
+def failing_fetcher():
+    def fetch(url):
+        raise ConnectionError("no network in this test")
+    return fetch
+
+
+def test_ingest_forwards_archived_posts_but_archives_new_ids_once(spark, data_dir, scratch):
+    from topicflow.plans.collection import accept_posts, readable_names
+    from topicflow.sources.archive import append_archive, read_archive_table
+    from topicflow.streaming.ingest import ingest_stream
+
+    tables = f"{data_dir}/odd"
+    subs, images = read_table(spark, tables, "submissions"), read_table(spark, tables, "images")
+    archive_root = f"{scratch}/archive"
+    append_archive(read_table(spark, tables, "archive"), archive_root, "base")
+    subs.write.parquet(f"{scratch}/feed/slice-1")
+    feed = ST.read_submission_feed(spark, f"{scratch}/feed/slice-*", read_table(spark, tables, "taxonomy"))
+    q = ingest_stream(feed, images, archive_root, f"{scratch}/messages", f"{scratch}/ckpt",
+                      fetcher_factory=failing_fetcher, available_now=True)
+    q.awaitTermination()
+    appended = read_archive_table(spark, archive_root, exclude_batch="base")
+    base_ids = read_table(spark, tables, "archive").select("id").distinct()
+    forwarded = spark.read.parquet(f"{scratch}/messages").select("key").distinct()
+    assert appended.count() == appended.select("id").distinct().count() > 0
+    assert appended.join(base_ids, "id", "left_semi").count() == 0
+    assert forwarded.join(base_ids.withColumnRenamed("id", "key"), "key", "left_semi").count() > 0
+    names = [r.subreddit for r in read_table(spark, tables, "taxonomy").collect()]
+    in_feed = subs.where(F.col("subreddit.display_name").isin(names))
+    from topicflow.operators.curate import flatten_submissions
+    accepted = accept_posts(flatten_submissions(in_feed, keep=["is_self", "is_video", "post_hint"]),
+                            readable_names(images)).select("id").distinct()
+    assert forwarded.count() == accepted.count()
