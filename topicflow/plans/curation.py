@@ -198,7 +198,8 @@ def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     posts = _t(spark, tables_dir, "archive").select("id", "img_filename").dropDuplicates(["id", "img_filename"])
     enrichments = _t(spark, tables_dir, "enrichments")
-    ocr = ocr_texts(enrichments).select(F.col("image_name").alias("img_filename"), F.lit(True).alias("has_ocr"))
+    ocr = enrichments.where(F.col("kind") == "ocr").select(F.col("image_name").alias("img_filename")).distinct().withColumn(
+        "has_ocr", F.lit(True))
     captions = latest_results(enrichments, "caption").select(
         F.col("image_name").alias("img_filename"), F.lit(True).alias("has_caption"), F.col("model").alias("caption_model")
     )
