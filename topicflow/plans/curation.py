@@ -416,3 +416,15 @@ ENRICHMENT_COVERAGE_SQL = (
     "SELECT has_ocr, has_caption, caption_model, CAST(count(*) AS BIGINT) AS posts, "
     "count(*) / sum(count(*)) OVER () AS share FROM g GROUP BY has_ocr, has_caption, caption_model"
 )
+
+
+def _plain_utc(sql: str, column: str) -> str:
+    """The query with a zoned timestamp column as a plain UTC timestamp."""
+    return f"SELECT * REPLACE ({column} AT TIME ZONE 'UTC' AS {column}) FROM ({sql})"
+
+
+NORMALIZE_SUBMISSIONS_SQL = _plain_utc(NORMALIZE_SUBMISSIONS_SQL, "fetched_at")
+DEDUPE_SUBMISSIONS_SQL = _plain_utc(DEDUPE_SUBMISSIONS_SQL, "fetched_at")
+FILTER_IMAGE_POSTS_SQL = _plain_utc(FILTER_IMAGE_POSTS_SQL, "fetched_at")
+SANITIZE_NON_FINITE_SQL = _plain_utc(SANITIZE_NON_FINITE_SQL, "fetched_at")
+EPOCH_TO_TIMESTAMPS_SQL = _plain_utc(EPOCH_TO_TIMESTAMPS_SQL, "fetched_at")
