@@ -56,6 +56,10 @@ def test_restart_equals_single_run_and_batch(spark, data_dir, scratch, model_pat
     assert restarted.count() == good.select("id").distinct().count()
     assert read_rejects(spark, f"{scratch}/run-a/rejects").count() == bad.count()
     assert restarted.where(F.col("predicted_category").isNull()).count() == 0
+    from topicflow.streaming.classify import compact_stream_table
+    compacted = compact_stream_table(spark, f"{scratch}/run-a/serving", f"{scratch}/compacted")
+    assert compacted.select(*restarted.columns).exceptAll(restarted).count() == 0
+    assert compacted.count() == restarted.count()
 
 
 def test_retried_batch_changes_nothing(spark, data_dir, scratch, model_path):
