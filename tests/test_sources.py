@@ -96,3 +96,13 @@ def test_transport_fields_are_dropped(spark):
 
     df = spark.createDataFrame([("u", "1", "h", "d")], "url string, `@version` string, host string, document string")
     assert drop_transport_fields(df).columns == ["document"]
+
+
+def test_archive_batches_with_and_without_caption_read_together(spark, scratch):
+    root = f"{scratch}/mixed"
+    rows = sample_rows(spark)
+    rows.drop("caption_text").write.parquet(f"{root}/batch=old/attempt=a0")
+    AR.append_archive(rows, root, "new")
+    table = AR.read_archive_table(spark, root)
+    assert table.columns == ARCHIVE_COLUMNS and table.count() == 4
+    assert table.where(F.col("caption_text") == "cap").count() == 1

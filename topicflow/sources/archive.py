@@ -91,8 +91,12 @@ def empty_archive(spark: SparkSession) -> DataFrame:
 
 
 def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+    """Read a table, merging the schemas of its files (older batches may lack a column)."""
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":
+        reader = reader.option("mergeSchema", "true")
     try:
-        return spark.read.format(fmt).load(path)
+        return reader.load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
