@@ -101,6 +101,8 @@ def build_dataset(submissions: DataFrame, taxonomy: DataFrame, images: DataFrame
     The newest ceil(n / 4) posts per topic are taken before any filter, so
     fewer may survive: then image posts only, ids not yet archived, a readable
     stored (or freshly fetched) file, enrichment, and the append.
+    `batch_id` names this collection run: running again with the same id
+    supersedes that run's rows, a new id appends a new batch.
     """
     check_quota_size(n, n_categories)
     latest = flatten_submissions(latest_polls(submissions), keep=["fetched_at", "is_self", "is_video", "post_hint"])
