@@ -28,7 +28,8 @@ def words(text, stop=None):
     return [w for w in found if not stop or w not in stop]
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=40, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=texts)
 def test_tokenizers_match_plain_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
