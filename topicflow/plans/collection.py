@@ -74,13 +74,17 @@ def enrich_posts(posts: DataFrame, images: DataFrame, ocr_factory: Callable | No
     return posts.drop("ocr_text", "caption_text").join(texts, "img_filename", "left")
 
 
-def fetch_then_accept(posts: DataFrame, images: DataFrame, fetcher_factory: Callable | None) -> tuple[DataFrame, DataFrame]:
+def fetch_then_accept(posts: DataFrame, images: DataFrame, fetcher_factory: Callable | None
+                      ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Fetch files of image posts not stored yet, then accept posts with a readable file.
 
-    Returns (accepted posts, the images to enrich from: stored plus newly fetched).
-    Run the actions inside `media_batches` to keep backend batches short.
+    Returns (accepted posts, the images to enrich from: stored plus newly
+    fetched, the persisted fetched bytes or None). The fetched bytes are
+    persisted so a later action never fetches again; unpersist them once the
+    batch is written. Run the actions inside `media_batches`.
     """
     pool = images.select("path", "content")
+    fetched = None
     if fetcher_factory is not None:
         named = posts.where(is_image_post()).withColumn("img_filename", media_filename("id", "url"))
         names = images.select(path_basename("path").alias("image_name"))
@@ -89,7 +93,7 @@ def fetch_then_accept(posts: DataFrame, images: DataFrame, fetcher_factory: Call
         ).select(F.col("img_filename").alias("path"), "content").persist()
         pool = pool.unionByName(fetched)
     readable = readable_names(pool)
-    return accept_posts(posts, readable), pool
+    return accept_posts(posts, readable), pool, fetched
 
 
 def build_dataset(submissions: DataFrame, taxonomy: DataFrame, images: DataFrame, archive_root: str,
@@ -110,8 +114,10 @@ def build_dataset(submissions: DataFrame, taxonomy: DataFrame, images: DataFrame
     existing = read_archive_table(submissions.sparkSession, archive_root, exclude_batch=batch_id)
     fresh = exclude_archived(chosen.where(is_image_post()), existing, MAX_BROADCAST_NAMES)
     with MD.media_batches(submissions.sparkSession):
-        accepted, pool = fetch_then_accept(fresh, images, fetcher_factory)
+        accepted, pool, fetched = fetch_then_accept(fresh, images, fetcher_factory)
         enriched = enrich_posts(accepted, pool, ocr_factory, captioner_factory)
         target = append_archive(archive_rows(enriched), archive_root, batch_id)
-    chosen.unpersist()
+    for frame in (fetched, chosen):
+        if frame is not None:
+            frame.unpersist()
     return submissions.sparkSession.read.parquet(target)

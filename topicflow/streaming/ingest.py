@@ -48,8 +48,9 @@ def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, readab
 def _ingest(spark, feed_batch, batch_id, images, readable, archive_root, message_sink,
             fetcher_factory, ocr_factory, captioner_factory, save) -> None:
     polls = flatten_submissions(feed_batch, keep=["fetched_at", "is_self", "is_video", "post_hint"]).persist()
+    fetched = None
     if fetcher_factory is not None:
-        accepted, pool = fetch_then_accept(polls, images, fetcher_factory)
+        accepted, pool, fetched = fetch_then_accept(polls, images, fetcher_factory)
     else:
         accepted, pool = accept_posts(polls, readable), images
     enriched = enrich_posts(accepted, pool, ocr_factory, captioner_factory).persist()
@@ -60,8 +61,9 @@ def _ingest(spark, feed_batch, batch_id, images, readable, archive_root, message
         first = first_by(enriched, ["id"], ["fetched_at"])
         new = exclude_archived(first, existing, MAX_BROADCAST_NAMES)
         append_archive(archive_rows(new), archive_root, f"s{batch_id}")
-    enriched.unpersist()
-    polls.unpersist()
+    for frame in (enriched, polls, fetched):
+        if frame is not None:
+            frame.unpersist()
 
 
 def ingest_stream(feed: DataFrame, images: DataFrame, archive_root: str, message_sink: str | None,
