@@ -50,6 +50,7 @@ CASES = [
     (reports.served_confusion, reports.SERVED_CONFUSION_SQL),
     (curation.unmapped_communities, curation.UNMAPPED_COMMUNITIES_SQL),
     (curation.enrichment_coverage, curation.ENRICHMENT_COVERAGE_SQL),
+    (curation.top_posters, curation.TOP_POSTERS_SQL),
 ]
 
 

@@ -189,6 +189,26 @@ def refresh_archive_enrichment(spark: SparkSession, tables_dir: str) -> DataFram
     return refresh_enrichment(archive, _t(spark, tables_dir, "enrichments"))
 
 
+def top_posters(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Accounts with the most distinct posts per topic in the feed (latest poll per id).
+
+    Deleted accounts (NULL author) are left out. Topic from the community's
+    taxonomy entry (default `oth`); rank by posts, ties by account name. A hot
+    account is counted map-side before the shuffle, and the rank filter limits
+    each topic group map-side as well.
+    """
+    subs = _t(spark, tables_dir, "submissions").select("id", "fetched_at", "subreddit", "author")
+    latest = C.latest_polls(subs).select(
+        "id", F.col("subreddit.display_name").alias("subreddit"), F.col("author.name").alias("author")
+    ).where(F.col("author").isNotNull())
+    labelled = attach_label(latest, _t(spark, tables_dir, "taxonomy"))
+    counts = labelled.groupBy("category", "author").agg(F.count(F.lit(1)).alias("posts"))
+    w = Window.partitionBy("category").orderBy(F.col("posts").desc(), F.col("author").asc())
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "category", F.col("rank").cast("int").alias("rank"), "author", "posts"
+    )
+
+
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which archived posts have stored OCR text and captions, and from which caption model.
 
@@ -428,3 +448,11 @@ DEDUPE_SUBMISSIONS_SQL = _plain_utc(DEDUPE_SUBMISSIONS_SQL, "fetched_at")
 FILTER_IMAGE_POSTS_SQL = _plain_utc(FILTER_IMAGE_POSTS_SQL, "fetched_at")
 SANITIZE_NON_FINITE_SQL = _plain_utc(SANITIZE_NON_FINITE_SQL, "fetched_at")
 EPOCH_TO_TIMESTAMPS_SQL = _plain_utc(EPOCH_TO_TIMESTAMPS_SQL, "fetched_at")
+
+TOP_POSTERS_SQL = (
+    f"SELECT category, CAST(rank AS INTEGER) AS rank, author, posts FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY category ORDER BY posts DESC, author) AS rank FROM ("
+    f"SELECT coalesce(t.category, 'oth') AS category, l.author.name AS author, CAST(count(*) AS BIGINT) AS posts "
+    f"FROM ({_LATEST_POLLS}) l LEFT JOIN taxonomy t ON l.subreddit.display_name = t.subreddit "
+    f"WHERE l.author.name IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 10"
+)
