@@ -101,9 +101,19 @@ def model_versions(path: str) -> list[str]:
     return sorted({re.search(r"version=([^/]+)", r.f).group(1) for r in files.collect()})
 
 
+# Loaded pipelines by (application, saved folder); a saved version never changes.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 def load_model(path: str) -> PipelineModel:
-    """The newest version saved under `path` (or the model saved at `path` itself)."""
+    """The newest version saved under `path` (or the model saved at `path` itself).
+
+    Versions are immutable, so a version already loaded in this application is
+    reused instead of being read again.
+    """
     versions = model_versions(path)
-    if versions:
-        return PipelineModel.load(f"{path.rstrip('/')}/version={versions[-1]}")
-    return PipelineModel.load(path)
+    folder = f"{path.rstrip('/')}/version={versions[-1]}" if versions else path
+    key = (SparkSession.getActiveSession().sparkContext.applicationId, folder)
+    if key not in _LOADED:
+        _LOADED[key] = PipelineModel.load(folder)
+    return _LOADED[key]
