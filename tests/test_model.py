@@ -27,14 +27,20 @@ def test_accuracy_floor_and_complete_split(spark, trained):
     assert metrics.train_rows + metrics.test_rows == read_table(spark, tables, "archive").count()
 
 
-def test_reloaded_model_predicts_the_same(spark, trained):
+def test_reloaded_model_predicts_the_same(spark, trained, tmp_path):
+    from pyspark.ml import PipelineModel
+    from topicflow.operators.curate import train_test_split
+
     tables, path, _ = trained
-    rows = training_rows(read_table(spark, tables, "archive"), read_table(spark, tables, "taxonomy")).limit(200)
-    model = CL.load_model(path)
-    a = CL.classify(model, rows).select("id", "prediction").collect()
-    b = CL.classify(CL.load_model(path), rows).select("id", "prediction").collect()
+    rows = train_test_split(training_rows(read_table(spark, tables, "archive"), read_table(spark, tables, "taxonomy")), 0.8, 0)
+    fitted = CL.train_classifier(rows.where("side = 'train'"))
+    folder = CL.save_model(fitted, str(tmp_path / "m"))
+    fresh = PipelineModel.load(folder)
+    test = rows.where("side = 'test'")
+    a = CL.classify(fitted, test).select("id", "prediction").collect()
+    b = CL.classify(fresh, test).select("id", "prediction").collect()
     assert a == b
-    names = {r.predicted_category for r in CL.classify(model, rows).collect()}
+    names = {r.predicted_category for r in CL.classify(CL.load_model(path), test).collect()}
     assert names <= {"sport", "ent", "pol", "oth"}
 
 
