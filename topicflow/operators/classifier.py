@@ -80,6 +80,10 @@ def evaluate(predictions: DataFrame, label: str = LABEL_COL, prediction: str = "
     return predictions.agg(F.count(F.lit(1)).alias("rows"), acc.alias("accuracy"), (F.lit(1.0) - acc).alias("test_error"))
 
 
+# Loaded pipelines by (application, saved folder); a saved version never changes.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Save the fitted pipeline as the newest version under `path`; returns its folder.
 
@@ -88,6 +92,7 @@ def save_model(model: PipelineModel, path: str) -> str:
     """
     target = f"{path.rstrip('/')}/version={new_attempt()}"
     model.write().save(target)
+    _LOADED[(SparkSession.getActiveSession().sparkContext.applicationId, target)] = model
     return target
 
 
@@ -101,10 +106,6 @@ def model_versions(path: str) -> list[str]:
     return sorted({re.search(r"version=([^/]+)", r.f).group(1) for r in files.collect()})
 
 
-# Loaded pipelines by (application, saved folder); a saved version never changes.
-_LOADED: dict[tuple[str, str], PipelineModel] = {}
-
-
 def load_model(path: str) -> PipelineModel:
     """The newest version saved under `path` (or the model saved at `path` itself).
 
