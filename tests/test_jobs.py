@@ -102,3 +102,15 @@ def test_incremental_compaction_equals_full_and_is_stable(spark, data_dir, scrat
     for other in (merged, again):
         assert other.exceptAll(full.select(*other.columns)).count() == 0
         assert full.exceptAll(other.select(*full.columns)).count() == 0
+
+
+def test_reports_read_a_compacted_table_like_the_log(spark, data_dir, scratch):
+    from topicflow.operators.served import current_posts
+    from topicflow.plans.curation import compact_served
+
+    served = read_table(spark, f"{data_dir}/sf0.01", "served")
+    compacted = compact_served(served, f"{scratch}/compacted")
+    cols = ["created_timestamp", "predicted_category"]
+    a = R.category_timeline(current_posts(served, cols))
+    b = R.category_timeline(current_posts(compacted, cols))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

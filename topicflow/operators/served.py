@@ -23,14 +23,15 @@ def latest_served_rows(served: DataFrame) -> DataFrame:
 
 
 def current_posts(served: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Current served posts in serving form, creation time parsed.
+    """Current served posts in serving form, creation time parsed (a log that
+    already stores it as a timestamp, such as a compacted table, is taken as is).
 
     `columns` limits the result to those serving fields (plus id); they are
     projected before the resolution, so the scan reads only what is needed.
     """
     wanted = [c for c in (columns or SERVING_COLUMNS) if c != "id"]
     current = latest_served_rows(served.select("id", *VERSION, *wanted))
-    if "created_timestamp" in wanted:
+    if "created_timestamp" in wanted and dict(current.dtypes)["created_timestamp"] == "string":
         current = current.withColumn("created_timestamp", parse_timestamp("created_timestamp"))
     return current.select("id", *wanted)
 
