@@ -12,7 +12,7 @@ def skewed_log(spark):
     # Made-up served rows for the test: id "hot" is re-served 1000 times, most posts share one day.
     rows = []
     for i in range(1000):
-        rows.append(("hot", i // 10, i, "2024-05-01T10:00:00.000+0000", "pol", f"meme vote round {i}"))
+        rows.append(("hot", i // 10, i, "2024-05-01T10:00:00.000+0000", "pol", f"meme vote take {i}"))
     for i in range(2000):
         day = 1 if i % 4 else 2 + i % 20
         rows.append((f"p{i}", i % 7, i, f"2024-05-{day:02d}T12:00:00.000Z", ["sport", "ent", "pol", "oth"][i % 4],
@@ -27,7 +27,7 @@ def test_hot_id_and_hot_day(spark):
     pdf = log.toPandas().sort_values(["batch_id", "msg_offset"]).groupby("id").tail(1)
     assert posts.count() == len(pdf) == 2001
     hot = posts.where("id = 'hot'").first()
-    assert hot.all_text == "meme vote round 999"
+    assert hot.all_text == "meme vote take 999"
     clouds = {(r.category, r.term): r.posts for r in R.top_terms(posts.withColumn("terms", post_terms("all_text")),
                                                                   "terms", "predicted_category").collect()}
     expected = {}
