@@ -84,19 +84,21 @@ def top_terms_other(posts: DataFrame, terms: str = "terms", by: str = "predicted
 def category_share(posts: DataFrame, by: str = "predicted_category", k: int = SHARE_K) -> DataFrame:
     """Count and percentage of the top k categories, the rest folded into 'Other'.
 
-    NULL categories are left out. The ranking runs over the per-category counts,
-    one row per category, never over posts.
+    NULL categories are left out. The top k come from a bounded top-k over
+    the per-category counts (each task keeps k rows); those k rows are
+    broadcast to fold the remaining categories, and the total is a scalar
+    subquery, so no step gathers unbounded rows in one place.
     """
     counts = posts.where(F.col(by).isNotNull()).groupBy(F.col(by).alias("category")).agg(
         F.count(F.lit(1)).alias("posts")
     )
-    ranked = counts.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.col("posts").desc(), F.col("category").asc()))
+    top = counts.orderBy(F.col("posts").desc(), F.col("category").asc()).limit(k)
+    rest = counts.join(F.broadcast(top.select("category")), "category", "left_anti").agg(
+        F.sum("posts").alias("posts"), F.count(F.lit(1)).alias("_n")
     )
-    folded = ranked.groupBy(
-        F.when(F.col("_rank") <= k, F.col("category")).otherwise(F.lit("Other")).alias("category")
-    ).agg(F.sum("posts").alias("posts"))
-    total = F.sum("posts").over(Window.partitionBy())
+    other = rest.where(F.col("_n") > 0).select(F.lit("Other").alias("category"), "posts")
+    folded = top.unionByName(other)
+    total = counts.agg(F.sum("posts")).scalar()
     return folded.select("category", F.col("posts").cast("long"), (F.lit(100.0) * F.col("posts") / total).alias("pct"))
 
 
