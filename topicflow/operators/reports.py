@@ -84,8 +84,10 @@ def top_terms_other(posts: DataFrame, terms: str = "terms", by: str = "predicted
 def category_share(posts: DataFrame, by: str = "predicted_category", k: int = SHARE_K) -> DataFrame:
     """Count and percentage of the top k categories, the rest folded into 'Other'.
 
-    NULL categories are left out. The ranking runs over the per-category counts,
-    one row per category, never over posts.
+    NULL categories are left out. The ranking and the total are windows
+    without a partition, which Spark runs in one task: they see the
+    per-category counts, one row per category, never posts, and this keeps the
+    job to one pass over the resolved posts.
     """
     counts = posts.where(F.col(by).isNotNull()).groupBy(F.col(by).alias("category")).agg(
         F.count(F.lit(1)).alias("posts")

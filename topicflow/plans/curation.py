@@ -229,6 +229,7 @@ def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     per_id = flags.groupBy("id").agg(F.max(F.struct("has_ocr", "has_caption", "caption_model")).alias("_f"))
     cells = per_id.groupBy("_f.has_ocr", "_f.has_caption", "_f.caption_model").agg(F.count(F.lit(1)).alias("posts"))
+    # One row per (has_ocr, has_caption, model) cell, so the total window is tiny.
     total = F.sum("posts").over(Window.partitionBy())
     return cells.select("has_ocr", "has_caption", "caption_model", "posts", (F.col("posts") / total).alias("share"))
 
