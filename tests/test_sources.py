@@ -106,3 +106,16 @@ def test_archive_batches_with_and_without_caption_read_together(spark, scratch):
     table = AR.read_archive_table(spark, root)
     assert table.columns == ARCHIVE_COLUMNS and table.count() == 4
     assert table.where(F.col("caption_text") == "cap").count() == 1
+
+
+def test_write_archive_in_both_forms(spark, scratch):
+    from topicflow.session import preview
+
+    rows = sample_rows(spark)
+    AR.write_archive(rows, f"{scratch}/as-csv", fmt="csv")
+    assert AR.read_archive_csv(spark, f"{scratch}/as-csv").count() == 2
+    AR.write_archive(rows, f"{scratch}/as-table", batch_id=3)
+    assert AR.read_archive_table(spark, f"{scratch}/as-table").count() == 2
+    with pytest.raises(Exception):
+        AR.write_archive(rows, f"{scratch}/as-csv", fmt="csv")
+    assert preview(rows, n=1) is None
