@@ -94,7 +94,7 @@ def audit_conversations(formatted: DataFrame, id_column: str = "conv_id", turn_c
 
     n_turns, digests of all turns and of the text under the loss mask, that text's
     length, and the length of the whole. Turns with equal numbers are ordered by
-    their text, those without a number come first, and rows without an id form one
+    their formatted text, those without a number come first, and rows without an id form one
     conversation. A digest needs its bytes in order, so a conversation is read by one
     task; it streams through in constant memory, however long it is.
     """

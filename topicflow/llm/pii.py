@@ -210,7 +210,7 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", entities_
     """
     names = [c for c in docs.columns if c != entities_column]
     at = names.index(text_column)
-    found_type = T.ArrayType(T.StructType().add("start", "int").add("end", "int").add("kind", "string").add("surrogate", "string"))
+    found_type = T.ArrayType(T.StructType.fromDDL("start int, end int, kind string, surrogate string"))
     arrow_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("surrogate", pa.string())]))
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
