@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from topicflow.llm.storage import lookup, settled
 
 #: Documents in one block of the flight phase.
-BLOCK = 50_000
+BLOCK = 5_000
 #: Partial choices that the landing phase keeps in view.
 LANDING_WIDTH = 512
 _EDGE = 1e-9
@@ -54,7 +54,8 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), max_r
     open_weight = F.sum("weight").over(by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     levelled = sources.withColumn("level", (F.sum("source_size").over(everything) - full) / open_weight)
     fits = F.col("level") * F.col("weight") <= limit
-    level = F.min(F.when(fits, F.struct(limit / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"]
+    # Levels fall from the first that fits onwards, so the highest is the one that all open sources share.
+    level = F.max(F.when(fits, F.col("level"))).over(everything)
     target = F.least(limit, F.coalesce(level * F.col("weight"), limit))
     return levelled.select("source", F.col("source_size").cast("long").alias("source_size"), target.alias("target"))
 
@@ -187,5 +188,5 @@ def apply_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats
     Rows that share a doc_id also share the larger of their numbers of copies.
     """
     taken = mix(docs, weights, max_repeats, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    joined = docs.join(taken.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id") == F.col("taken_id"))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*(docs[c] for c in docs.columns))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), "doc_id")
+    return rows.join(taken, "doc_id").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
