@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 from topicflow.llm.vocabulary import SharedVocabulary, Vocabulary, byte_alphabet
 
 #: Chunks and token pairs remembered per Python process.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 250_000
 CACHED_LENGTH = 64
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 300_000
 
 
 class Encoder(dict):
