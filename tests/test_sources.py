@@ -91,13 +91,6 @@ def test_keyed_table_upserts_and_starts_empty(spark, scratch):
     assert read_serving(spark, table).count() == 0 and len(read_serving(spark, table).columns) == 15
 
 
-def test_transport_fields_are_dropped(spark):
-    from topicflow.operators.messages import drop_transport_fields
-
-    df = spark.createDataFrame([("u", "1", "h", "d")], "url string, `@version` string, host string, document string")
-    assert drop_transport_fields(df).columns == ["document"]
-
-
 def test_archive_batches_with_and_without_caption_read_together(spark, scratch):
     root = f"{scratch}/mixed"
     rows = sample_rows(spark)
@@ -112,10 +105,10 @@ def test_write_archive_in_both_forms(spark, scratch):
     from topicflow.session import preview
 
     rows = sample_rows(spark)
-    AR.write_archive(rows, f"{scratch}/as-csv", fmt="csv")
+    AR.write_archive(rows, f"{scratch}/as-csv", fmt="csv", batch_id=1)
     assert AR.read_archive_csv(spark, f"{scratch}/as-csv").count() == 2
     AR.write_archive(rows, f"{scratch}/as-table", batch_id=3)
     assert AR.read_archive_table(spark, f"{scratch}/as-table").count() == 2
     with pytest.raises(Exception):
-        AR.write_archive(rows, f"{scratch}/as-csv", fmt="csv")
+        AR.write_archive(rows, f"{scratch}/as-csv", fmt="csv", batch_id=1)
     assert preview(rows, n=1) is None

@@ -79,10 +79,10 @@ def test_feed_keeps_taxonomy_communities_once_per_poll(spark, data_dir, scratch)
     subs = read_table(spark, tables, "submissions")
     subs.write.parquet(f"{scratch}/feed/slice-1")
     feed = ST.read_submission_feed(spark, f"{scratch}/feed/slice-*", read_table(spark, tables, "taxonomy"))
-    q = ST.feed_rows(ST.dedupe_polls(feed)).writeStream.format("parquet").option(
+    q = ST.feed_rows(feed).writeStream.format("parquet").option(
         "checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start(f"{scratch}/out")
     q.awaitTermination()
-    out = spark.read.parquet(f"{scratch}/out")
+    out = ST.dedupe_polls(spark.read.parquet(f"{scratch}/out"))
     names = [r.subreddit for r in read_table(spark, tables, "taxonomy").collect()]
     expected = subs.where(F.col("subreddit.display_name").isin(names)).select("id", "fetched_at").distinct()
     assert out.count() == expected.count()

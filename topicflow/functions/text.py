@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # Word runs of the report analyzer: letters with inner . : ' ’, digits with
 # inner . , ; ' ’, or underscores / combining marks; adjacent runs join.
-TERM_PATTERN = r"(?:\p{L}+(?:[.:'’]\p{L}+)*|\p{N}+(?:[.,;'’]\p{N}+)*|[_\p{M}]+)+"
+# Possessive repeats keep the matcher from going back, so texts of any length are safe.
+TERM_PATTERN = r"(?:\p{L}++(?:[.:'’]\p{L}++)*+|\p{N}++(?:[.,;'’]\p{N}++)*+|[_\p{M}]++)++"
 
 # English stop words the analyzer removes from every text field except the title.
 STOP_WORDS = (

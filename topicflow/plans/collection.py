@@ -97,7 +97,7 @@ def fetch_then_accept(posts: DataFrame, images: DataFrame, fetcher_factory: Call
 
 
 def build_dataset(submissions: DataFrame, taxonomy: DataFrame, images: DataFrame, archive_root: str,
-                  n: int = 500, batch_id: str = "collect", fetcher_factory: Callable | None = None,
+                  batch_id: str, n: int = 500, fetcher_factory: Callable | None = None,
                   ocr_factory: Callable | None = None, captioner_factory: Callable | None = None,
                   n_categories: int = 4) -> DataFrame:
     """Class-balanced batch collection appended to the archive; returns the appended rows.

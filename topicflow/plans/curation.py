@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.media import media_filename, url_extension
 from topicflow.functions.text import all_text
-from topicflow.functions.time import epoch_to_timestamp, format_timestamp, parse_timestamp
+from topicflow.functions.time import epoch_to_timestamp, format_timestamp, parse_timestamp, utc_date
 from topicflow.operators import curate as C
 from topicflow.operators.enrich import join_captions as join_caption_rows
 from topicflow.operators.enrich import latest_results, ocr_texts, refresh_enrichment
@@ -252,7 +252,7 @@ def compact_served(served: DataFrame, target: str) -> DataFrame:
     current = resolve_served(served)
     if dict(current.dtypes)["created_timestamp"] == "string":
         current = current.withColumn("created_timestamp", parse_timestamp("created_timestamp"))
-    out = current.withColumn("created_date", F.to_date(F.substring(format_timestamp("created_timestamp"), 1, 10)))
+    out = current.withColumn("created_date", utc_date("created_timestamp"))
     out.hint("rebalance", "created_date").write.mode("errorifexists").partitionBy("created_date").parquet(target)
     return served.sparkSession.read.parquet(target).drop("created_date")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicflow.functions.text import STOP_WORDS, TERM_PATTERN, TEXT_FIELDS, all_text, analyze, post_terms
+from topicflow.functions.text import STOP_WORDS, TEXT_FIELDS, all_text, analyze, post_terms
 from topicflow.functions.values import keyword_value
 from topicflow.operators import reports as R
 from topicflow.operators.served import accuracy, current_posts, filter_posts
@@ -177,7 +177,8 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 TOP_K, SHARE_K, TOPICS, MAX_AUTO_BUCKETS = R.TOP_K, R.SHARE_K, R.TOPICS, R.MAX_AUTO_BUCKETS
 AUTO_INTERVALS = R.AUTO_INTERVALS
 _STOP_LIST = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
-_PATTERN = TERM_PATTERN.replace("'", "''")
+# The analyzer's pattern without possessive repeats, which DuckDB does not have.
+_PATTERN = r"(?:\p{L}+(?:[.:''’]\p{L}+)*|\p{N}+(?:[.,;''’]\p{N}+)*|[_\p{M}]+)+"
 
 
 def _terms_sql(expr: str) -> str:

@@ -77,9 +77,10 @@ def write_archive_csv(df: DataFrame, path: str, single_file: bool = False) -> No
     ).csv(path)
 
 
-def write_archive(df: DataFrame, path: str, fmt: str = "parquet", batch_id: str | int = "batch") -> str:
+def write_archive(df: DataFrame, path: str, fmt: str = "parquet", *, batch_id: str | int) -> str:
     """Save collected posts: an appended batch of the columnar archive, or a new
-    CSV export in the exchange dialect. Returns the location written."""
+    CSV export in the exchange dialect. Returns the location written. Writing again with
+    the same `batch_id` replaces that batch; a CSV export has no batches."""
     if fmt == "csv":
         write_archive_csv(df, path)
         return path

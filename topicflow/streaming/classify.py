@@ -23,7 +23,7 @@ from topicflow.operators.messages import parse_envelopes, split_rejects
 from topicflow.operators.taxonomy import attach_label
 from topicflow.operators.versions import latest_by
 from topicflow.schemas import SERVING_COLUMNS, SERVING_SCHEMA
-from topicflow.sources.batches import new_attempt, newest_attempts, write_batch
+from topicflow.sources.batches import first_batch_number, new_attempt, newest_attempts, write_batch
 
 BATCH_COLUMN = "batch_id"
 
@@ -54,9 +54,11 @@ def process_batch(batch: DataFrame, batch_id: int, model: PipelineModel, taxonom
     """One micro-batch: rejects to their folder, served rows to the serving table."""
     parsed = parse_envelopes(batch).persist()
     good, bad = split_rejects(parsed)
-    write_batch(bad, reject_root, BATCH_COLUMN, batch_id)
-    write_batch(serving_rows(good, model, taxonomy), serving_root, BATCH_COLUMN, batch_id)
-    parsed.unpersist()
+    try:
+        write_batch(bad, reject_root, BATCH_COLUMN, batch_id)
+        write_batch(serving_rows(good, model, taxonomy), serving_root, BATCH_COLUMN, batch_id)
+    finally:
+        parsed.unpersist()
 
 
 def classify_stream(messages: DataFrame, model_path: str, taxonomy: DataFrame, serving_root: str,
@@ -66,9 +68,12 @@ def classify_stream(messages: DataFrame, model_path: str, taxonomy: DataFrame, s
     resumes after the last committed batch without loss or duplicates."""
     model = load_model(model_path)
     taxonomy = taxonomy.persist()
+    first = first_batch_number(
+        messages.sparkSession, checkpoint, {serving_root: BATCH_COLUMN, reject_root: BATCH_COLUMN}
+    )
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, model, taxonomy, serving_root, reject_root)
+        process_batch(batch, first + batch_id, model, taxonomy, serving_root, reject_root)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:

@@ -26,8 +26,8 @@ from topicflow.plans.collection import (
     fetch_then_accept,
     readable_names,
 )
-from topicflow.sources.archive import append_archive, read_archive_table
-from topicflow.sources.batches import write_batch
+from topicflow.sources.archive import BATCH_COLUMN, append_archive, read_archive_table
+from topicflow.sources.batches import first_batch_number, write_batch
 
 
 def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, readable: DataFrame,
@@ -66,18 +66,21 @@ def _ingest(spark, feed_batch, batch_id, images, readable, archive_root, message
             frame.unpersist()
 
 
-def ingest_stream(feed: DataFrame, images: DataFrame, archive_root: str, message_sink: str | None,
+def ingest_stream(feed: DataFrame, images: DataFrame | Callable[[], DataFrame], archive_root: str, message_sink: str | None,
                   checkpoint: str, fetcher_factory: Callable | None = None, ocr_factory: Callable | None = None,
                   captioner_factory: Callable | None = None, save: bool = True, available_now: bool = False):
     """Start the ingestion stream over a submission feed (see `read_submission_feed`).
 
-    `save=False` only forwards. Progress is checkpointed; a replayed batch
+    Pass `images` as a function that opens the image table, and every batch sees the
+    images stored by then. `save=False` only forwards. Progress is checkpointed; a replayed batch
     supersedes its own archive attempt, so no id is archived twice.
     """
-    readable = readable_names(images).persist()
+    tables = {archive_root: BATCH_COLUMN} | ({message_sink: "batch_id"} if message_sink else {})
+    first = first_batch_number(feed.sparkSession, checkpoint, tables)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, images, readable, archive_root, message_sink,
+        stored = images() if callable(images) else images
+        ingest_batch(batch, first + batch_id, stored, readable_names(stored), archive_root, message_sink,
                      fetcher_factory, ocr_factory, captioner_factory, save)
 
     writer = feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
