@@ -82,7 +82,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
-    lexicon = toxicity.learn_lexicon(docs.join(labels.where(~held_out & F.col("toxic").isNotNull()), "doc_id"))
+    lexicon = toxicity.learn_lexicon(docs, labels.where(~held_out))
     scored = toxicity.score_texts(docs, lexicon)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.CUTOFF).cast("int").alias("predicted")

@@ -90,6 +90,12 @@ class Matcher:
         return 1 / (1 + (1 / CUTOFF - 1) * math.exp(-min(away, 50)))
 
 
+def _beginnings(text: str) -> set[str]:
+    """The beginnings of all words of a text, within the lengths that entries may have."""
+    words = set(_WORD.findall(fold(text)))
+    return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+
+
 def learn(toxic: Iterable[str], clean: Iterable[str]) -> Lexicon:
     """The lexicon that separates two lists of texts.
 
@@ -99,9 +105,10 @@ def learn(toxic: Iterable[str], clean: Iterable[str]) -> Lexicon:
     beside an entry that only harmless texts have become exceptions.
     """
     toxic, clean = sorted(set(toxic)), sorted(set(clean))
-    texts = [{w[:n] for w in set(_WORD.findall(fold(t))) for n in range(SHORTEST, min(len(w), LONGEST) + 1)} for t in toxic]
-    support = Counter(p for t in texts for p in t)
-    support = {p: n for p, n in support.items() if n >= MIN_TEXTS}
+    counted: Counter[str] = Counter()
+    for t in toxic:
+        counted.update(_beginnings(t))
+    support = {p: n for p, n in counted.items() if n >= MIN_TEXTS}
     longer: dict[str, int] = {}
     for prefix, n in support.items():
         if len(prefix) > SHORTEST:
@@ -109,16 +116,15 @@ def learn(toxic: Iterable[str], clean: Iterable[str]) -> Lexicon:
     entries = {p: n for p, n in support.items() if longer.get(p, 0) < 0.9 * n}
     harmless: Counter[str] = Counter()
     for t in clean:
-        words = set(_WORD.findall(fold(t)))
-        harmless.update({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)} & entries.keys())
+        harmless.update(_beginnings(t) & entries.keys())
     scale = len(toxic) / max(1, len(clean))
     entries = {p: n for p, n in entries.items() if n >= MIN_SHARE * (n + scale * harmless[p])}
 
     having: dict[str, list[int]] = {p: [] for p in entries}
-    for i, t in enumerate(texts):
-        for p in t & entries.keys():
+    for i, t in enumerate(toxic):
+        for p in _beginnings(t) & entries.keys():
             having[p].append(i)
-    needs = [ENTRIES_PER_TEXT] * len(texts)
+    needs = [ENTRIES_PER_TEXT] * len(toxic)
     weights: dict[str, float] = {}
     while having:
         gains = {p: sum(needs[i] > 0 for i in found) for p, found in having.items()}
@@ -167,19 +173,22 @@ def _exceptions(weights: dict[str, float], toxic: Iterable[str], clean: Iterable
     return tuple(sorted(common - {p for t in toxic for p in pairs(t)})) if common else ()
 
 
-def learn_lexicon(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
-    """Learn from rows (doc_id, text, toxic), at most `sample` of each class.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
+    """Learn from texts (doc_id, text) and labels (doc_id, toxic), at most `sample` of each class.
 
-    The sample is the rows with the smallest hashes of doc_id, so it does not depend on
-    how rows are stored. Rows without a text or label teach nothing. With one class
-    alone the lexicon is empty or has no contrast, and all texts score low.
+    The sample is the labels with the smallest hashes of doc_id, so it does not depend on
+    how rows are stored. Only its ids are sent to the texts, which stay where they are.
+    Labels without a text teach nothing. With one class alone the lexicon is empty or has
+    no contrast, and all texts score low.
     """
-    usable = labelled.where(F.col("text").isNotNull())
-    sides = [
-        [r.text for r in usable.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").select("text").take(sample)]
+    chosen = [
+        (row.doc_id, side)
         for side in (1, 0)
+        for row in labels.where(F.col("toxic") == side).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").take(sample)
     ]
-    return learn(*sides)
+    ids = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
+    rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id").collect()
+    return learn(*([r.text for r in rows if r.toxic == side] for side in (1, 0)))
 
 
 def score_texts(docs: DataFrame, lexicon: Lexicon, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
