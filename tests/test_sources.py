@@ -112,3 +112,17 @@ def test_write_archive_in_both_forms(spark, scratch):
     with pytest.raises(Exception):
         AR.write_archive(rows, f"{scratch}/as-csv", fmt="csv", batch_id=1)
     assert preview(rows, n=1) is None
+
+
+def test_csv_binds_by_position_and_checks_every_file(spark, scratch):
+    folder = f"{scratch}/csv"
+    os.makedirs(folder)
+    names = ",".join(f"c{i}" for i in range(14))
+    row = "a,title,memes,1,2,3.5,me,0.5,a.png,,https://x/a.png,,./a.png,a cat"
+    with open(f"{folder}/1.csv", "w") as out:
+        out.write(f"{names}\n{row}\n")
+    assert AR.read_archive_csv(spark, folder).first().caption_text == "a cat"
+    with open(f"{folder}/2.csv", "w") as out:
+        out.write(f"{names}\n{row.rsplit(',', 1)[0]}\n")
+    with pytest.raises(Exception):
+        AR.read_archive_csv(spark, folder).select("id").collect()

@@ -1,15 +1,20 @@
 """Streams: classification equals a single run across a restart, retries change
 nothing, and the submission feed keeps one row per poll."""
 
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from images import png
 from topicflow.operators.messages import split_rejects
 from topicflow.plans.classification import training_job
 from topicflow.session import read_table
 from topicflow.sources import streams as ST
+from topicflow.sources.archive import append_archive, read_archive_table
 from topicflow.streaming.classify import classify_stream, process_batch, read_rejects, read_serving
+from topicflow.streaming.ingest import ingest_stream
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +35,8 @@ def land(sliced, folder, slices):
         sliced.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(f"{folder}/slice-{i}")
 
 
-def run_classifier(spark, landing, model_path, taxonomy, out):
-    stream = ST.read_message_stream(spark, f"{landing}/slice-*", max_files_per_trigger=1)
+def run_classifier(spark, landing, model_path, taxonomy, out, slices="/slice-*"):
+    stream = ST.read_message_stream(spark, f"{landing}{slices}", max_files_per_trigger=1)
     q = classify_stream(stream, model_path, taxonomy, f"{out}/serving", f"{out}/rejects", f"{out}/ckpt",
                         available_now=True)
     q.awaitTermination()
@@ -96,9 +101,7 @@ def failing_fetcher():
 
 
 def test_ingest_forwards_archived_posts_but_archives_new_ids_once(spark, data_dir, scratch):
-    from topicflow.plans.collection import accept_posts, readable_names
-    from topicflow.sources.archive import append_archive, read_archive_table
-    from topicflow.streaming.ingest import ingest_stream
+    from topicflow.plans.collection import accept_posts
 
     tables = f"{data_dir}/odd"
     subs, images = read_table(spark, tables, "submissions"), read_table(spark, tables, "images")
@@ -107,7 +110,7 @@ def test_ingest_forwards_archived_posts_but_archives_new_ids_once(spark, data_di
     subs.write.parquet(f"{scratch}/feed/slice-1")
     feed = ST.read_submission_feed(spark, f"{scratch}/feed/slice-*", read_table(spark, tables, "taxonomy"))
     q = ingest_stream(feed, images, archive_root, f"{scratch}/messages", f"{scratch}/ckpt",
-                      fetcher_factory=failing_fetcher, available_now=True)
+                      fetcher_factory=failing_fetcher, media_store=f"{scratch}/media", available_now=True)
     q.awaitTermination()
     appended = read_archive_table(spark, archive_root, exclude_batch="base")
     base_ids = read_table(spark, tables, "archive").select("id").distinct()
@@ -119,5 +122,39 @@ def test_ingest_forwards_archived_posts_but_archives_new_ids_once(spark, data_di
     in_feed = subs.where(F.col("subreddit.display_name").isin(names))
     from topicflow.operators.curate import flatten_submissions
     accepted = accept_posts(flatten_submissions(in_feed, keep=["is_self", "is_video", "post_hint"]),
-                            readable_names(images)).select("id").distinct()
+                            images).select("id").distinct()
     assert forwarded.count() == accepted.count()
+
+
+# A made-up image for the test: one grey pixel.
+PIXEL = png(1, 1, 0)
+
+
+def counting_fetcher(log):
+    def factory():
+        def fetch(url):
+            with open(log, "a") as out:
+                out.write(url + "\n")
+            return PIXEL
+        return fetch
+    return factory
+
+
+def test_fetched_images_are_kept_and_posts_reach_the_classifier(spark, data_dir, scratch, model_path):
+    tables = f"{data_dir}/odd"
+    subs, taxonomy = read_table(spark, tables, "submissions"), read_table(spark, tables, "taxonomy")
+    nothing = read_table(spark, tables, "images").limit(0)
+    subs.write.parquet(f"{scratch}/feed/slice-1")
+    log = f"{scratch}/fetched.txt"
+    for run in (1, 2):
+        q = ingest_stream(ST.read_submission_feed(spark, f"{scratch}/feed/slice-*", taxonomy), nothing, f"{scratch}/archive",
+                          f"{scratch}/topic", f"{scratch}/ckpt-{run}", fetcher_factory=counting_fetcher(log),
+                          media_store=f"{scratch}/media", available_now=True)
+        q.awaitTermination()
+    names = [r.img_filename for r in read_archive_table(spark, f"{scratch}/archive").collect()]
+    with open(log) as lines:
+        assert len(lines.readlines()) == len(set(names)) == len(names) > 0
+    assert {f for f in os.listdir(f"{scratch}/media") if f[0] not in "._"} == set(names)
+    run_classifier(spark, f"{scratch}/topic", model_path, taxonomy, f"{scratch}/run", slices="")
+    served = read_serving(spark, f"{scratch}/run/serving")
+    assert served.count() == len(names)

@@ -2,8 +2,8 @@
 
 Buckets come from MLlib's HashingTF (MurmurHash3 x86 32-bit, seed 42, over the
 token's UTF-8 bytes, non-negative modulo the feature count), so these tables
-agree with the fitted pipeline. The sparse vectors are unpacked JVM-side
-through their JSON form; no Python touches a row.
+agree with the fitted pipeline. The sparse vectors are unpacked inside the JVM;
+no Python touches a row.
 """
 
 from __future__ import annotations
@@ -16,13 +16,11 @@ from topicflow.functions.text import classifier_tokens
 
 NUM_FEATURES = 1 << 16
 
-_SPARSE = "struct<v:struct<indices:array<int>,values:array<double>>>"
-
 
 def sparse_entries(df: DataFrame, vector_col: str, keep: list[str]) -> DataFrame:
     """Explode a sparse ML vector column into (index, value) rows beside `keep` columns."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _SPARSE)
-    entries = F.arrays_zip(parsed["v"]["indices"].alias("bucket"), parsed["v"]["values"].alias("tf"))
+    vector = F.unwrap_udt(vector_col)
+    entries = F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("tf"))
     return df.select(*keep, F.inline(entries))
 
 

@@ -6,9 +6,8 @@ window so Spark applies a per-partition group limit before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,53 +150,20 @@ def auto_timeline(posts: DataFrame, time_col: str = "created_timestamp", by: str
     return out.select("bucket_start", width.alias("bucket_seconds"), *topics)
 
 
-# Share of a category's posts a term may be undercounted by in approximate clouds.
-APPROX_SLACK = 0.004
-
-
-def _shard_heavy_terms(slack: float):
-    """Per partition: exact (category, term) post counts, aggregated batch by batch
-    so memory follows the partition's vocabulary, not its rows; then only terms
-    above `slack` times the partition's posts of the category are forwarded."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, posts, last = None, {}, None
-        for b in batches:
-            if not len(b):
-                continue
-            c = b.groupby(["category", "term"]).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            n = b.groupby("category")["_post"].nunique()
-            first = (b["category"].iloc[0], b["_post"].iloc[0])
-            if first == last:
-                n[first[0]] -= 1
-            for cat, k in n.items():
-                posts[cat] = posts.get(cat, 0) + int(k)
-            last = (b["category"].iloc[-1], b["_post"].iloc[-1])
-        if counts is None:
-            return
-        out = counts.rename("posts").reset_index()
-        floor = out["category"].map({k: int(v * slack) for k, v in posts.items()})
-        kept = out[out["posts"] > floor]
-        yield kept[["category", "term", "posts"]].astype({"posts": "int64"})
-
-    return run
+# Terms the sketch of a category tracks; a count is off by at most 3.5 / SKETCH_TERMS of its post-term pairs.
+SKETCH_TERMS = 1 << 17
 
 
 def approx_top_terms(posts: DataFrame, terms: str = "terms", by: str = "predicted_category", k: int = TOP_K,
-                     key: str = "id", slack: float = APPROX_SLACK) -> DataFrame:
-    """Term clouds with approximate counts, sharded like a distributed terms aggregation.
-
-    Each partition counts its own (category, term) pairs and forwards only the
-    terms whose local count exceeds `slack` times its local number of posts of
-    that category; the shards' counts are then summed. A dropped shard count is
-    at most that threshold, so a reported count falls short of the exact one by
-    at most `slack` * N (N the category's posts), and every term whose exact
-    count clears the exact k-th best by more than twice that is reported. The
-    shuffle carries a bounded number of heavy terms per shard instead of every
-    distinct term.
+                     tracked: int = SKETCH_TERMS) -> DataFrame:
+    """Term clouds with approximate counts, from one frequent-items sketch per category.
+
+    Each task sketches its own rows and only the sketches are shuffled, so the exchange
+    is bounded by the tracked terms however many distinct ones there are. With 100 terms
+    a post a reported count is within 0.3% of the category's posts.
     """
-    exploded = _explode_terms(posts, terms, by, key).withColumnRenamed("_key", "_post")
-    heavy = exploded.mapInPandas(_shard_heavy_terms(slack), "category string, term string, posts long")
-    merged = heavy.groupBy("category", "term").agg(F.sum("posts").alias("posts"))
-    return _rank_terms(merged, k)
+    sketched = _explode_terms(posts, terms, by).groupBy("category").agg(
+        F.expr(f"approx_top_k(term, {4 * k}, {tracked})").alias("top")
+    )
+    counts = sketched.select("category", F.inline("top").alias("term", "posts"))
+    return _rank_terms(counts, k)

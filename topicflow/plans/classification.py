@@ -14,7 +14,7 @@ from topicflow.operators import features as FT
 from topicflow.operators.curate import train_test_split
 from topicflow.operators.served import latest_served_rows
 from topicflow.operators.taxonomy import attach_label
-from topicflow.session import read_table, spread_for_cpu, work_root
+from topicflow.session import fresh_location, read_table, work_root
 
 TRAIN_WEIGHT = 0.8
 SPLIT_SEED = 0
@@ -74,7 +74,7 @@ def ensure_model(spark: SparkSession, tables_dir: str) -> str:
 def score_archive_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the saved model to archived posts: prediction beside title, community and label."""
     model = CL.load_model(ensure_model(spark, tables_dir))
-    archive = attach_label(spread_for_cpu(read_table(spark, tables_dir, "archive")),
+    archive = attach_label(read_table(spark, tables_dir, "archive"),
                            read_table(spark, tables_dir, "taxonomy"))
     posts = archive.select("id", "title", "subreddit", F.col("category").alias("label_category"),
                            all_text().alias("all_text"))
@@ -117,15 +117,17 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and IDF of each hash bucket over the current served posts."""
-    docs = _current_docs(spark, tables_dir).persist()
-    return FT.idf_weights(FT.hashed_term_counts(docs), docs)
+    docs = _current_docs(spark, tables_dir)
+    return FT.idf_weights(FT.hashed_term_counts(docs), docs.select("id"))
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weight of each current served post per hash bucket, fitted on these posts."""
-    docs = _current_docs(spark, tables_dir).persist()
-    tf = FT.hashed_term_counts(docs)
-    return FT.tfidf_vectors(tf, FT.idf_weights(tf, docs))
+    docs = _current_docs(spark, tables_dir)
+    stored = fresh_location(spark, "term-counts")
+    FT.hashed_term_counts(docs).write.parquet(stored)
+    tf = spark.read.parquet(stored)
+    return FT.tfidf_vectors(tf, FT.idf_weights(tf, docs.select("id")))
 
 
 # Result SQL (DuckDB, over the tables as views of the same names) stating

@@ -28,96 +28,82 @@ from topicflow.operators.curate import (
 )
 from topicflow.session import broadcast_if_small
 from topicflow.sources.archive import append_archive, read_archive_table
+from topicflow.sources.files import open_files, write_files
 
-# A batch's accepted file names are broadcast to pick their images when at most this many.
-MAX_BROADCAST_NAMES = 1_000_000
+# A batch's file names are broadcast to pick their images when at most this many.
+MAX_BROADCAST_NAMES = 100_000
 
 
-def readable_names(images: DataFrame) -> DataFrame:
-    """Names of stored files that decode as images (no bytes leave the scan's tasks)."""
-    return MD.decoded_images(images).where("decodes").select("image_name").distinct()
+def files_of(posts: DataFrame, images: DataFrame) -> DataFrame:
+    """(image_name, path, content) of the stored files that `posts` name.
 
+    A micro-batch names few files. They are counted, broadcast and filter the images
+    in place, so no bytes are shuffled and no other file is decoded.
+    """
+    names = posts.select(F.col("img_filename").alias("image_name")).where(F.col("image_name").isNotNull()).distinct()
+    files = images.select(path_basename("path").alias("image_name"), "path", "content")
+    return files.join(broadcast_if_small(names, MAX_BROADCAST_NAMES), "image_name", "left_semi")
 
-def accept_posts(posts: DataFrame, readable: DataFrame, max_broadcast_names: int | None = MAX_BROADCAST_NAMES) -> DataFrame:
-    """Image posts whose stored file `<id>.<ext>` exists and decodes.
 
-    When the posts' file names are counted to be at most `max_broadcast_names`
-    (a micro-batch), they are broadcast to filter the large set of readable
-    names in place; the few matches are broadcast back, so neither side is
-    shuffled.
-    """
+def accept_posts(posts: DataFrame, images: DataFrame) -> DataFrame:
+    """Image posts whose stored file `<id>.<ext>` exists and decodes."""
     named = posts.where(is_image_post()).withColumn("img_filename", media_filename("id", "url"))
-    names = readable.withColumnRenamed("image_name", "img_filename")
-    if max_broadcast_names is not None:
-        wanted = named.select("img_filename").where(F.col("img_filename").isNotNull()).distinct()
-        if wanted.count() <= max_broadcast_names:
-            hits = names.join(F.broadcast(wanted), "img_filename", "left_semi")
-            return named.join(F.broadcast(hits), "img_filename", "left_semi")
-    return named.join(names, "img_filename", "left_semi")
+    readable = MD.decoded_images(files_of(named, images)).where("decodes")
+    return named.join(readable.select(F.col("image_name").alias("img_filename")), "img_filename", "left_semi")
 
 
 def enrich_posts(posts: DataFrame, images: DataFrame, ocr_factory: Callable | None,
                  captioner_factory: Callable | None) -> DataFrame:
     """Add `ocr_text` and `caption_text` from the backends, run on the posts' images only.
 
-    The batch's file names pick the images with a size-checked broadcast
-    semi-join, so image bytes are filtered in place and never shuffled, and
-    both models run in one pass over each image's bytes.
+    Both models run in one pass over each image's bytes. Where one fails, its text is
+    NULL and the other's stays.
     """
-    names = posts.select(F.col("img_filename").alias("image_name")).distinct()
-    files = images.select(path_basename("path").alias("image_name"), "content").join(
-        broadcast_if_small(names, MAX_BROADCAST_NAMES), "image_name", "left_semi"
-    )
-    texts = MD.describe_images(files, ocr_factory, captioner_factory).where(F.col("error").isNull()).select(
+    texts = MD.describe_images(files_of(posts, images), ocr_factory, captioner_factory).select(
         F.col("image_name").alias("img_filename"), "ocr_text", "caption_text"
     ).dropDuplicates(["img_filename"])
     return posts.drop("ocr_text", "caption_text").join(texts, "img_filename", "left")
 
 
-def fetch_then_accept(posts: DataFrame, images: DataFrame, fetcher_factory: Callable | None
-                      ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Fetch files of image posts not stored yet, then accept posts with a readable file.
+def with_fetched(posts: DataFrame, images: DataFrame, fetcher_factory: Callable, store: str) -> DataFrame:
+    """`images` and all files in `store`, after fetching what `posts` need and neither has.
 
-    Returns (accepted posts, the images to enrich from: stored plus newly
-    fetched, the persisted fetched bytes or None). The fetched bytes are
-    persisted so a later action never fetches again; unpersist them once the
-    batch is written. Run the actions inside `media_batches`.
+    Each missing file is fetched once, however many polls name it, and saved under its
+    name, so later batches and runs find it there.
     """
-    pool = images.select("path", "content")
-    fetched = None
-    if fetcher_factory is not None:
-        named = posts.where(is_image_post()).withColumn("img_filename", media_filename("id", "url"))
-        names = images.select(path_basename("path").alias("image_name"))
-        fetched = MD.fetch_media(MD.fetch_candidates(named, names), fetcher_factory).where(
-            F.col("error").isNull() & F.col("content").isNotNull()
-        ).select(F.col("img_filename").alias("path"), "content").persist()
-        pool = pool.unionByName(fetched)
-    readable = readable_names(pool)
-    return accept_posts(posts, readable), pool, fetched
+    kept = open_files(posts.sparkSession, store).select("path", "content")
+    known = images.select("path").union(kept.select("path")).select(path_basename("path").alias("image_name"))
+    named = posts.where(is_image_post()).withColumn("img_filename", media_filename("id", "url"))
+    missing = MD.fetch_candidates(named, known).dropDuplicates(["img_filename"])
+    fetched = MD.fetch_media(missing, fetcher_factory).where(F.col("error").isNull() & F.col("content").isNotNull())
+    write_files(fetched.select(F.col("img_filename").alias("name"), "content"), store)
+    return images.select("path", "content").union(open_files(posts.sparkSession, store).select("path", "content"))
 
 
 def build_dataset(submissions: DataFrame, taxonomy: DataFrame, images: DataFrame, archive_root: str,
                   batch_id: str, n: int = 500, fetcher_factory: Callable | None = None,
                   ocr_factory: Callable | None = None, captioner_factory: Callable | None = None,
-                  n_categories: int = 4) -> DataFrame:
+                  n_categories: int = 4, media_store: str | None = None) -> DataFrame:
     """Class-balanced batch collection appended to the archive; returns the appended rows.
 
     The newest ceil(n / 4) posts per topic are taken before any filter, so
     fewer may survive: then image posts only, ids not yet archived, a readable
     stored (or freshly fetched) file, enrichment, and the append.
     `batch_id` names this collection run: running again with the same id
-    supersedes that run's rows, a new id appends a new batch.
+    supersedes that run's rows, a new id appends a new batch. With a fetcher,
+    `media_store` is the folder that keeps the fetched files.
     """
+    if fetcher_factory is not None and media_store is None:
+        raise ValueError("a fetcher needs a media_store to keep its files in")
     check_quota_size(n, n_categories)
     latest = flatten_submissions(latest_polls(submissions), keep=["fetched_at", "is_self", "is_video", "post_hint"])
     chosen = newest_per_category(latest, taxonomy, n, n_categories).drop("rank", "category", "category_id").persist()
     existing = read_archive_table(submissions.sparkSession, archive_root, exclude_batch=batch_id)
     fresh = exclude_archived(chosen.where(is_image_post()), existing, MAX_BROADCAST_NAMES)
     with MD.media_batches(submissions.sparkSession):
-        accepted, pool, fetched = fetch_then_accept(fresh, images, fetcher_factory)
-        enriched = enrich_posts(accepted, pool, ocr_factory, captioner_factory)
+        if fetcher_factory is not None:
+            images = with_fetched(fresh, images, fetcher_factory, media_store)
+        enriched = enrich_posts(accept_posts(fresh, images), images, ocr_factory, captioner_factory)
         target = append_archive(archive_rows(enriched), archive_root, batch_id)
-    for frame in (fetched, chosen):
-        if frame is not None:
-            frame.unpersist()
+    chosen.unpersist()
     return submissions.sparkSession.read.parquet(target)

@@ -14,7 +14,7 @@ from topicflow.functions.values import keyword_value
 from topicflow.operators import reports as R
 from topicflow.operators.served import accuracy, current_posts, filter_posts
 from topicflow.operators.taxonomy import attach_label
-from topicflow.session import read_table, spread_for_cpu
+from topicflow.session import read_table
 
 # Default dashboard filter: one predicted topic over a half-open time range.
 DEFAULT_FILTER = {"category": "pol", "start": "2024-03-01 00:00:00+00:00", "end": "2024-06-01 00:00:00+00:00"}
@@ -40,7 +40,7 @@ def top_terms_by_ground_truth(spark: SparkSession, tables_dir: str) -> DataFrame
 
     A term counts each archive id once, even when the id has several rows.
     """
-    archive = spread_for_cpu(read_table(spark, tables_dir, "archive").select("id", "subreddit", *TEXT_FIELDS))
+    archive = read_table(spark, tables_dir, "archive").select("id", "subreddit", *TEXT_FIELDS)
     labelled = attach_label(archive, read_table(spark, tables_dir, "taxonomy"))
     rows = labelled.select("id", "category", post_terms(all_text()).alias("terms"))
     return R.top_terms_distinct_ids(rows, "terms", "category", "id")
@@ -62,9 +62,9 @@ def top_terms_in_range(spark: SparkSession, tables_dir: str, category: str = DEF
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Term clouds with approximate counts from per-shard heavy terms (bounded error)."""
+    """Term clouds with approximate counts from mergeable sketches (bounded error)."""
     posts = _with_terms(served_posts(spark, tables_dir, "predicted_category", "all_text"))
-    return R.approx_top_terms(posts, "terms", "predicted_category", key="id")
+    return R.approx_top_terms(posts, "terms", "predicted_category")
 
 
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,18 +64,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work (regex, hashing,
-    model fitting) when the scan yields fewer partitions than the cluster has
-    cores, as a small table stored in one row group does. A large table already
-    arrives in many splits and passes through unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def preview(df: DataFrame, n: int = 20, truncate: bool = True):
     """Print rows of a batch, or start a console sink for a stream (returned)."""
     if df.isStreaming:

@@ -34,32 +34,31 @@ CSV_OPTIONS = {
 BATCH_COLUMN = "batch"
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.option("header", "false").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "header"})
-    row = first.csv(path).limit(1).collect()
-    return [c for c in row[0]] if row else []
+def _width(spark: SparkSession, path: str) -> int:
+    """Fields in the first line; all rows of all files must then have as many."""
+    first = spark.read.options(**CSV_OPTIONS | {"header": "false"}).csv(path).limit(1)
+    return len(first.columns)
 
 
 def read_archive_csv(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Strict scan of archive CSV files with the fixed archive schema.
 
-    The header must name the archive's columns in order; a file without the
-    last column (`caption_text`, which older archives lack) reads with it NULL.
+    Columns are bound by position, whatever the header calls them. Files without the
+    last column (`caption_text`, which older archives lack) read with it NULL. Any row
+    with more or fewer fields than the first line, in any file, fails the scan.
     `partitions` repartitions after the scan, since multi-line files do not split.
     """
-    header = _header(spark, path)
-    if header == ARCHIVE_COLUMNS:
-        schema = ARCHIVE_SCHEMA
-    elif header == ARCHIVE_COLUMNS[:-1]:
-        schema = T.StructType(ARCHIVE_SCHEMA.fields[:-1])
-    else:
-        raise ValueError(f"archive CSV header does not match the archive columns: {header}")
+    missing = len(ARCHIVE_COLUMNS) - _width(spark, path)
+    if missing not in (0, 1):
+        raise ValueError(f"archive CSV needs {len(ARCHIVE_COLUMNS)} columns, or one less, not {len(ARCHIVE_COLUMNS) - missing}")
+    schema = T.StructType(ARCHIVE_SCHEMA.fields[: len(ARCHIVE_COLUMNS) - missing])
     df = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("mode", "FAILFAST")
         .option("emptyValue", "")
         .option("enforceSchema", "true")
+        .option("columnPruning", "false")
         .csv(path)
     )
     if partitions:
@@ -92,14 +91,11 @@ def empty_archive(spark: SparkSession) -> DataFrame:
 
 
 def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    """Read a table, merging the schemas of its files (older batches may lack a column)."""
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
+    """Read a table with the archive's schema; columns that older files lack are NULL."""
     try:
-        return reader.load(path)
+        return spark.read.schema(ARCHIVE_SCHEMA).format(fmt).load(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
 

@@ -17,22 +17,18 @@ from pyspark.sql import DataFrame
 
 from topicflow.operators.curate import archive_rows, exclude_archived, flatten_submissions
 from topicflow.operators.media import media_batches
-from topicflow.operators.messages import to_messages
+from topicflow.operators.messages import to_messages, to_transport
 from topicflow.operators.versions import first_by
-from topicflow.plans.collection import (
-    MAX_BROADCAST_NAMES,
-    accept_posts,
-    enrich_posts,
-    fetch_then_accept,
-    readable_names,
-)
+from topicflow.plans.collection import MAX_BROADCAST_NAMES, accept_posts, enrich_posts, with_fetched
 from topicflow.sources.archive import BATCH_COLUMN, append_archive, read_archive_table
 from topicflow.sources.batches import first_batch_number, write_batch
+from topicflow.sources.streams import write_messages
 
 
-def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, readable: DataFrame,
-                 archive_root: str, message_sink: str | None, fetcher_factory: Callable | None,
-                 ocr_factory: Callable | None, captioner_factory: Callable | None, save: bool = True) -> None:
+def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, archive_root: str | None,
+                 message_sink: str | dict | None = None, fetcher_factory: Callable | None = None,
+                 ocr_factory: Callable | None = None, captioner_factory: Callable | None = None,
+                 media_store: str | None = None) -> None:
     """One micro-batch of the submission stream.
 
     Accepted posts (image posts with a readable file) are forwarded as
@@ -40,48 +36,54 @@ def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, readab
     kept poll.
     """
     spark = feed_batch.sparkSession
-    with media_batches(spark):
-        _ingest(spark, feed_batch, batch_id, images, readable, archive_root, message_sink,
-                fetcher_factory, ocr_factory, captioner_factory, save)
-
-
-def _ingest(spark, feed_batch, batch_id, images, readable, archive_root, message_sink,
-            fetcher_factory, ocr_factory, captioner_factory, save) -> None:
     polls = flatten_submissions(feed_batch, keep=["fetched_at", "is_self", "is_video", "post_hint"]).persist()
-    fetched = None
-    if fetcher_factory is not None:
-        accepted, pool, fetched = fetch_then_accept(polls, images, fetcher_factory)
-    else:
-        accepted, pool = accept_posts(polls, readable), images
-    enriched = enrich_posts(accepted, pool, ocr_factory, captioner_factory).persist()
-    if message_sink is not None:
-        write_batch(to_messages(archive_rows(enriched)), message_sink, "batch_id", batch_id)
-    if save:
-        existing = read_archive_table(spark, archive_root, exclude_batch=f"s{batch_id}")
-        first = first_by(enriched, ["id"], ["fetched_at"])
-        new = exclude_archived(first, existing, MAX_BROADCAST_NAMES)
-        append_archive(archive_rows(new), archive_root, f"s{batch_id}")
-    for frame in (enriched, polls, fetched):
-        if frame is not None:
-            frame.unpersist()
+    enriched = None
+    try:
+        with media_batches(spark):
+            if fetcher_factory is not None:
+                images = with_fetched(polls, images, fetcher_factory, media_store)
+            enriched = enrich_posts(accept_posts(polls, images), images, ocr_factory, captioner_factory).persist()
+            if message_sink is not None:
+                ordered = enriched.repartition("id").sortWithinPartitions("fetched_at")
+                messages = to_messages(archive_rows(ordered))
+                if isinstance(message_sink, dict):
+                    write_messages(messages, fmt="kafka", options=message_sink)
+                else:
+                    write_batch(to_transport(messages, batch_id), message_sink, "batch_id", batch_id)
+            if archive_root is not None:
+                existing = read_archive_table(spark, archive_root, exclude_batch=f"s{batch_id}")
+                new = exclude_archived(first_by(enriched, ["id"], ["fetched_at"]), existing, MAX_BROADCAST_NAMES)
+                append_archive(archive_rows(new), archive_root, f"s{batch_id}")
+    finally:
+        for frame in (enriched, polls):
+            if frame is not None:
+                frame.unpersist()
 
 
-def ingest_stream(feed: DataFrame, images: DataFrame | Callable[[], DataFrame], archive_root: str, message_sink: str | None,
-                  checkpoint: str, fetcher_factory: Callable | None = None, ocr_factory: Callable | None = None,
-                  captioner_factory: Callable | None = None, save: bool = True, available_now: bool = False):
+def ingest_stream(feed: DataFrame, images: DataFrame | Callable[[], DataFrame], archive_root: str | None,
+                  message_sink: str | dict | None, checkpoint: str, fetcher_factory: Callable | None = None,
+                  ocr_factory: Callable | None = None, captioner_factory: Callable | None = None,
+                  media_store: str | None = None, available_now: bool = False):
     """Start the ingestion stream over a submission feed (see `read_submission_feed`).
 
     Pass `images` as a function that opens the image table, and every batch sees the
-    images stored by then. `save=False` only forwards. Progress is checkpointed; a replayed batch
-    supersedes its own archive attempt, so no id is archived twice.
+    images stored by then. A fetcher's files are kept in the folder `media_store`.
+    `message_sink` holds Kafka options, or names a folder that `read_message_stream` can
+    follow in the topic's place. Without `archive_root` posts are only forwarded. Progress
+    is checkpointed; a replayed batch supersedes its own archive attempt, so no id is
+    archived twice.
     """
-    tables = {archive_root: BATCH_COLUMN} | ({message_sink: "batch_id"} if message_sink else {})
+    if fetcher_factory is not None and media_store is None:
+        raise ValueError("a fetcher needs a media_store to keep its files in")
+    tables = {archive_root: BATCH_COLUMN} if archive_root else {}
+    if isinstance(message_sink, str):
+        tables[message_sink] = "batch_id"
     first = first_batch_number(feed.sparkSession, checkpoint, tables)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stored = images() if callable(images) else images
-        ingest_batch(batch, first + batch_id, stored, readable_names(stored), archive_root, message_sink,
-                     fetcher_factory, ocr_factory, captioner_factory, save)
+        ingest_batch(batch, first + batch_id, stored, archive_root, message_sink,
+                     fetcher_factory, ocr_factory, captioner_factory, media_store)
 
     writer = feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
