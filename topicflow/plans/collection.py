@@ -99,11 +99,13 @@ def build_dataset(submissions: DataFrame, taxonomy: DataFrame, images: DataFrame
     latest = flatten_submissions(latest_polls(submissions), keep=["fetched_at", "is_self", "is_video", "post_hint"])
     chosen = newest_per_category(latest, taxonomy, n, n_categories).drop("rank", "category", "category_id").persist()
     existing = read_archive_table(submissions.sparkSession, archive_root, exclude_batch=batch_id)
-    fresh = exclude_archived(chosen.where(is_image_post()), existing, MAX_BROADCAST_NAMES)
+    fresh = exclude_archived(chosen.where(is_image_post()), existing, MAX_BROADCAST_NAMES).persist()
     with MD.media_batches(submissions.sparkSession):
         if fetcher_factory is not None:
             images = with_fetched(fresh, images, fetcher_factory, media_store)
-        enriched = enrich_posts(accept_posts(fresh, images), images, ocr_factory, captioner_factory)
+        accepted = accept_posts(fresh, images).persist()
+        enriched = enrich_posts(accepted, images, ocr_factory, captioner_factory)
         target = append_archive(archive_rows(enriched), archive_root, batch_id)
-    chosen.unpersist()
+    for frame in (accepted, fresh, chosen):
+        frame.unpersist()
     return submissions.sparkSession.read.parquet(target)

@@ -37,12 +37,13 @@ def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, archiv
     """
     spark = feed_batch.sparkSession
     polls = flatten_submissions(feed_batch, keep=["fetched_at", "is_self", "is_video", "post_hint"]).persist()
-    enriched = None
+    accepted = enriched = None
     try:
         with media_batches(spark):
             if fetcher_factory is not None:
                 images = with_fetched(polls, images, fetcher_factory, media_store)
-            enriched = enrich_posts(accept_posts(polls, images), images, ocr_factory, captioner_factory).persist()
+            accepted = accept_posts(polls, images).persist()
+            enriched = enrich_posts(accepted, images, ocr_factory, captioner_factory).persist()
             if message_sink is not None:
                 ordered = enriched.repartition("id").sortWithinPartitions("fetched_at")
                 messages = to_messages(archive_rows(ordered))
@@ -55,7 +56,7 @@ def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, archiv
                 new = exclude_archived(first_by(enriched, ["id"], ["fetched_at"]), existing, MAX_BROADCAST_NAMES)
                 append_archive(archive_rows(new), archive_root, f"s{batch_id}")
     finally:
-        for frame in (enriched, polls):
+        for frame in (enriched, accepted, polls):
             if frame is not None:
                 frame.unpersist()
 
