@@ -4,7 +4,7 @@ on regular tables and on the small tables with nulls and repeated keys."""
 import pytest
 
 from compare import assert_same
-from topicflow.plans import classification, curation, media, messaging, reports
+from topicflow.plans import classification, curation, media, messaging, reports, upkeep
 
 CASES = [
     (reports.top_terms_by_prediction, reports.TOP_TERMS_BY_PREDICTION_SQL),
@@ -51,6 +51,9 @@ CASES = [
     (curation.unmapped_communities, curation.UNMAPPED_COMMUNITIES_SQL),
     (curation.enrichment_coverage, curation.ENRICHMENT_COVERAGE_SQL),
     (curation.top_posters, curation.TOP_POSTERS_SQL),
+    (curation.trending_posts, curation.TRENDING_POSTS_SQL),
+    (upkeep.repair_lost_posts, upkeep.REPAIR_LOST_POSTS_SQL),
+    (upkeep.erase_deleted_authors, upkeep.ERASE_DELETED_AUTHORS_SQL),
 ]
 
 
@@ -67,6 +70,7 @@ ZONE_CASES = [
     (reports.filter_served_posts, reports.FILTER_SERVED_POSTS_SQL),
     (curation.epoch_to_timestamps, curation.EPOCH_TO_TIMESTAMPS_SQL),
     (curation.parse_served_timestamps, curation.PARSE_SERVED_TIMESTAMPS_SQL),
+    (curation.trending_posts, curation.TRENDING_POSTS_SQL),
 ]
 
 

@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from topicflow.plans import classification, curation, media, messaging, reports
+from topicflow.plans import classification, curation, media, messaging, reports, upkeep
 from topicflow.session import build_session
 
-MODULES = [reports, curation, messaging, classification, media]
+MODULES = [reports, curation, messaging, classification, media, upkeep]
 
 
 def jobs() -> dict:

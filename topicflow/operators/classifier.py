@@ -3,13 +3,14 @@
 Tokens: the text lower-cased and split on single white-space characters.
 Features: term counts hashed into 65,536 buckets, scaled by IDF fitted on the
 training rows only. Model: one binary logistic regression per topic (10
-iterations at most, tolerance 1e-6, intercept, standardised, unregularised);
+iterations at most, tolerance 1e-6, intercept, standardised, unregularised by default);
 the prediction is the topic with the largest margin.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,14 +28,14 @@ LABEL_COL = "label"
 
 
 def build_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 10, tol: float = 1e-6,
-                   parallelism: int = 4) -> Pipeline:
+                   parallelism: int = 4, reg_param: float = 0.0) -> Pipeline:
     """Tokenizer -> HashingTF -> IDF -> one-vs-rest logistic regression.
 
     `parallelism` fits the per-topic models concurrently; each fit is itself
     a distributed job over the cached features.
     """
     lr = LogisticRegression(
-        maxIter=max_iter, tol=tol, fitIntercept=True, standardization=True, regParam=0.0, elasticNetParam=0.0
+        maxIter=max_iter, tol=tol, fitIntercept=True, standardization=True, regParam=reg_param, elasticNetParam=0.0
     )
     return Pipeline(
         stages=[
@@ -65,6 +66,19 @@ def train_classifier(train: DataFrame, **params) -> PipelineModel:
     return build_pipeline(**params).fit(train.select(TEXT_COL, LABEL_COL))
 
 
+def fit_candidates(train: DataFrame, reg_params: Sequence[float]) -> list[PipelineModel]:
+    """One fitted pipeline per L2 strength; the features, fitted once, are the same in all."""
+    check_classes(train)
+    rows = train.select(TEXT_COL, LABEL_COL)
+    features = Pipeline(stages=build_pipeline().getStages()[:-1]).fit(rows)
+    prepared = features.transform(rows).select("features", LABEL_COL).persist()
+    try:
+        last = [build_pipeline(reg_param=r).getStages()[-1].fit(prepared) for r in reg_params]
+    finally:
+        prepared.unpersist()
+    return [PipelineModel([*features.stages, topics]) for topics in last]
+
+
 def classify(model: PipelineModel, df: DataFrame, out_col: str = "predicted_category") -> DataFrame:
     """Add the predicted topic name; `df` needs `all_text`. Model columns are dropped."""
     scored = model.transform(df)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Tokenizer
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from topicflow.session import fresh_location, read_table, work_root
 
 TRAIN_WEIGHT = 0.8
 SPLIT_SEED = 0
+# L2 strengths that model selection compares.
+REG_PARAMS = (0.0, 0.001, 0.01, 0.1)
 
 
 def model_location(spark: SparkSession, tables_dir: str) -> str:
@@ -63,6 +66,38 @@ def train_topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_job(archive, taxonomy, model_location(spark, tables_dir))
 
 
+def select_model(archive: DataFrame, taxonomy: DataFrame, model_path: str, reg_params: Sequence[float] = REG_PARAMS,
+                 train_weight: float = TRAIN_WEIGHT, seed: int = SPLIT_SEED) -> DataFrame:
+    """Fit the classifier with each L2 strength and save the one that is best on held-out posts.
+
+    All candidates share one split and one set of term weights. Among equally accurate
+    ones the smallest strength wins. Returns one row per candidate.
+    """
+    rows = train_test_split(training_rows(archive, taxonomy), train_weight, seed).persist()
+    try:
+        sizes = {r["side"]: r["count"] for r in rows.groupBy("side").count().collect()}
+        models = CL.fit_candidates(rows.where(F.col("side") == "train"), reg_params)
+        held_out = rows.where(F.col("side") == "test")
+        accuracy = [CL.evaluate(m.transform(held_out)).first()["accuracy"] for m in models]
+    finally:
+        rows.unpersist()
+    best = max(range(len(models)), key=lambda i: (accuracy[i] or 0.0, -reg_params[i]))
+    CL.save_model(models[best], model_path)
+    return archive.sparkSession.createDataFrame(
+        [(float(r), sizes.get("train", 0), sizes.get("test", 0), accuracy[i], i == best) for i, r in enumerate(reg_params)],
+        "reg_param double, train_rows bigint, validation_rows bigint, accuracy double, chosen boolean",
+    )
+
+
+def select_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the classifier per L2 strength; the best one is saved for review.
+
+    It is saved beside the live model, which stays in use until it is replaced.
+    """
+    archive, taxonomy = read_table(spark, tables_dir, "archive"), read_table(spark, tables_dir, "taxonomy")
+    return select_model(archive, taxonomy, f"{model_location(spark, tables_dir)}-selected")
+
+
 def ensure_model(spark: SparkSession, tables_dir: str) -> str:
     """Path of the saved classifier for these tables, training it first if none is saved."""
     path = model_location(spark, tables_dir)

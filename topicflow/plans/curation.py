@@ -209,6 +209,27 @@ def top_posters(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     )
 
 
+def trending_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per UTC day and topic, the posts whose score rose most between polls.
+
+    The rises between a day's polls add up to its last score less the last score of
+    the post's polled day before. So polls are first reduced to one row per post and
+    day, before the shuffle, and only these are put in order.
+    """
+    polls = _t(spark, tables_dir, "submissions").where(F.col("score").isNotNull()).select(
+        "id", utc_date("fetched_at").alias("day"),
+        F.struct("fetched_at", "score", "title", F.col("subreddit.display_name").alias("subreddit")).alias("poll"),
+    )
+    days = polls.groupBy("id", "day").agg(F.min("poll").alias("first"), F.max("poll").alias("last"))
+    before = F.lag("last.score").over(Window.partitionBy("id").orderBy("day"))
+    gained = F.col("last.score").cast("long") - F.coalesce(before, F.col("first.score"))
+    risen = days.select("id", "day", "last.title", "last.subreddit", gained.alias("gained")).where(F.col("gained") > 0)
+    labelled = attach_label(risen, _t(spark, tables_dir, "taxonomy"))
+    w = Window.partitionBy("day", "category").orderBy(F.col("gained").desc(), F.col("id").asc())
+    ranked = labelled.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("day", "category", "rank", "id", "title", "gained")
+
+
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which archived posts have stored OCR text and captions, and from which caption model.
 
@@ -457,3 +478,14 @@ TOP_POSTERS_SQL = (
     f"FROM ({_LATEST_POLLS}) l LEFT JOIN taxonomy t ON l.subreddit.display_name = t.subreddit "
     f"WHERE l.author.name IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 10"
 )
+
+TRENDING_POSTS_SQL = (
+    "WITH polls AS (SELECT DISTINCT ON (id, fetched_at) *, subreddit.display_name AS name, "
+    "CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS day FROM submissions WHERE score IS NOT NULL), "
+    "gains AS (SELECT *, score - lag(score) OVER (PARTITION BY id ORDER BY fetched_at) AS gain FROM polls), "
+    "days AS (SELECT day, id, sum(gain) AS gained, max_by(row(title, name), fetched_at) AS post FROM gains GROUP BY day, id) "
+    "SELECT day, coalesce(category, 'oth') AS category, "
+    "row_number() OVER (PARTITION BY day, coalesce(category, 'oth') ORDER BY gained DESC, id) AS rank, "
+    "id, post[1] AS title, CAST(gained AS BIGINT) AS gained "
+    "FROM days LEFT JOIN taxonomy ON post[2] = taxonomy.subreddit WHERE gained > 0 QUALIFY rank <= 10"
+)
