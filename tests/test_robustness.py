@@ -9,7 +9,7 @@ from topicflow.functions.text import analyze
 from topicflow.functions.time import epoch_to_timestamp, parse_timestamp, utc_date
 from topicflow.operators.messages import decode_messages, split_rejects
 from topicflow.sources import streams
-from topicflow.sources.batches import first_batch_number, newest_attempts, write_batch
+from topicflow.sources.batches import first_batch_number, newest_attempts, stream_name, without_batch, write_batch
 
 
 def test_a_new_checkpoint_continues_the_batch_numbers(spark, scratch):
@@ -29,6 +29,23 @@ def test_a_new_checkpoint_continues_the_batch_numbers(spark, scratch):
     assert sorted(r.id for r in stored.collect()) == [1, 2, 3, 4, 5]
 
 
+def test_streams_that_take_turns_keep_all_their_rows(spark, scratch):
+    """The first stream goes on after a second one has taken the next batch number."""
+    table = f"{scratch}/table"
+
+    def run(checkpoint, number, ids):
+        at = f"{scratch}/{checkpoint}"
+        batch = first_batch_number(spark, at, {table: "batch_id"}) + number
+        write_batch(spark.createDataFrame([(i,) for i in ids], "id long"), table, "batch_id", batch, stream_name(spark, at))
+        return batch
+
+    assert [run("one", 0, [1]), run("one", 1, [2]), run("two", 0, [3]), run("one", 2, [4, 5]), run("one", 2, [4])] == [0, 1, 2, 2, 2]
+    log = spark.read.parquet(table)
+    assert sorted(r.id for r in newest_attempts(log, "batch_id").collect()) == [1, 2, 3, 4]
+    rest = without_batch(log, "batch_id", 2, stream_name(spark, f"{scratch}/one"))
+    assert sorted(r.id for r in newest_attempts(rest, "batch_id").collect()) == [1, 2, 3]
+
+
 def test_polls_that_arrive_late_are_kept(spark, data_dir, scratch):
     polls = spark.read.parquet(f"{data_dir}/sf0.001/submissions.parquet")
     taxonomy = spark.read.parquet(f"{data_dir}/sf0.001/taxonomy.parquet")

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicflow.operators.curate import to_archive_columns
 from topicflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
-from topicflow.sources.batches import newest_attempts, write_batch
+from topicflow.sources.batches import newest_attempts, without_batch, write_batch
 
 CSV_OPTIONS = {
     "header": "true",
@@ -120,18 +119,18 @@ def open_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return to_archive_columns(df)
 
 
-def append_archive(df: DataFrame, root: str, batch_id: str | int) -> str:
+def append_archive(df: DataFrame, root: str, batch_id: str | int, stream: str = "") -> str:
     """Append one batch of archive rows under `root`, in a new attempt of its batch folder.
 
-    Readers keep only the newest attempt of each batch, so a retried batch
+    Readers keep only the newest attempt of each stream's batch, so a retried batch
     replaces the earlier attempt instead of adding its rows twice, and nothing
     already written is deleted. Returns the folder written.
     """
-    return write_batch(to_archive_columns(df), root, BATCH_COLUMN, batch_id)
+    return write_batch(to_archive_columns(df), root, BATCH_COLUMN, batch_id, stream)
 
 
-def read_archive_table(spark: SparkSession, root: str, exclude_batch: str | int | None = None) -> DataFrame:
-    """All batches appended under `root` (empty if none), optionally without one batch."""
+def read_archive_table(spark: SparkSession, root: str, exclude_batch: str | int | None = None, stream: str = "") -> DataFrame:
+    """All batches appended under `root` (empty if none), optionally without one batch of a stream."""
     if exclude_batch is None:
         return open_archive(spark, root)
     raw = _load(spark, root, "parquet")
@@ -139,5 +138,4 @@ def read_archive_table(spark: SparkSession, root: str, exclude_batch: str | int
         return empty_archive(spark)
     if BATCH_COLUMN not in raw.columns:
         return to_archive_columns(raw)
-    current = newest_attempts(raw, BATCH_COLUMN)
-    return to_archive_columns(current.where(F.col(BATCH_COLUMN).cast("string") != F.lit(str(exclude_batch))))
+    return to_archive_columns(newest_attempts(without_batch(raw, BATCH_COLUMN, exclude_batch, stream), BATCH_COLUMN))

@@ -23,7 +23,7 @@ from topicflow.operators.messages import parse_envelopes, split_rejects
 from topicflow.operators.taxonomy import attach_label
 from topicflow.operators.versions import latest_by
 from topicflow.schemas import SERVING_COLUMNS, SERVING_SCHEMA
-from topicflow.sources.batches import first_batch_number, new_attempt, newest_attempts, write_batch
+from topicflow.sources.batches import first_batch_number, new_attempt, newest_attempts, stream_name, write_batch
 
 BATCH_COLUMN = "batch_id"
 
@@ -50,13 +50,13 @@ def serving_rows(decoded: DataFrame, model: PipelineModel, taxonomy: DataFrame)
 
 
 def process_batch(batch: DataFrame, batch_id: int, model: PipelineModel, taxonomy: DataFrame,
-                  serving_root: str, reject_root: str) -> None:
+                  serving_root: str, reject_root: str, stream: str = "") -> None:
     """One micro-batch: rejects to their folder, served rows to the serving table."""
     parsed = parse_envelopes(batch).persist()
     good, bad = split_rejects(parsed)
     try:
-        write_batch(bad, reject_root, BATCH_COLUMN, batch_id)
-        write_batch(serving_rows(good, model, taxonomy), serving_root, BATCH_COLUMN, batch_id)
+        write_batch(bad, reject_root, BATCH_COLUMN, batch_id, stream)
+        write_batch(serving_rows(good, model, taxonomy), serving_root, BATCH_COLUMN, batch_id, stream)
     finally:
         parsed.unpersist()
 
@@ -72,8 +72,10 @@ def classify_stream(messages: DataFrame, model_path: str, taxonomy: DataFrame, s
         messages.sparkSession, checkpoint, {serving_root: BATCH_COLUMN, reject_root: BATCH_COLUMN}
     )
 
+    stream = stream_name(messages.sparkSession, checkpoint)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, first + batch_id, model, taxonomy, serving_root, reject_root)
+        process_batch(batch, first + batch_id, model, taxonomy, serving_root, reject_root, stream)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:

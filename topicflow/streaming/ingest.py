@@ -21,14 +21,14 @@ from topicflow.operators.messages import to_messages, to_transport
 from topicflow.operators.versions import first_by
 from topicflow.plans.collection import MAX_BROADCAST_NAMES, accept_posts, enrich_posts, with_fetched
 from topicflow.sources.archive import BATCH_COLUMN, append_archive, read_archive_table
-from topicflow.sources.batches import first_batch_number, write_batch
+from topicflow.sources.batches import first_batch_number, stream_name, write_batch
 from topicflow.sources.streams import write_messages
 
 
 def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, archive_root: str | None,
                  message_sink: str | dict | None = None, fetcher_factory: Callable | None = None,
                  ocr_factory: Callable | None = None, captioner_factory: Callable | None = None,
-                 media_store: str | None = None) -> None:
+                 media_store: str | None = None, stream: str = "") -> None:
     """One micro-batch of the submission stream.
 
     Accepted posts (image posts with a readable file) are forwarded as
@@ -50,11 +50,11 @@ def ingest_batch(feed_batch: DataFrame, batch_id: int, images: DataFrame, archiv
                 if isinstance(message_sink, dict):
                     write_messages(messages, fmt="kafka", options=message_sink)
                 else:
-                    write_batch(to_transport(messages, batch_id), message_sink, "batch_id", batch_id)
+                    write_batch(to_transport(messages, batch_id, stream), message_sink, "batch_id", batch_id, stream)
             if archive_root is not None:
-                existing = read_archive_table(spark, archive_root, exclude_batch=f"s{batch_id}")
+                existing = read_archive_table(spark, archive_root, exclude_batch=f"s{batch_id}", stream=stream)
                 new = exclude_archived(first_by(enriched, ["id"], ["fetched_at"]), existing, MAX_BROADCAST_NAMES)
-                append_archive(archive_rows(new), archive_root, f"s{batch_id}")
+                append_archive(archive_rows(new), archive_root, f"s{batch_id}", stream)
     finally:
         for frame in (enriched, accepted, polls):
             if frame is not None:
@@ -80,11 +80,12 @@ def ingest_stream(feed: DataFrame, images: DataFrame | Callable[[], DataFrame],
     if isinstance(message_sink, str):
         tables[message_sink] = "batch_id"
     first = first_batch_number(feed.sparkSession, checkpoint, tables)
+    stream = stream_name(feed.sparkSession, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stored = images() if callable(images) else images
         ingest_batch(batch, first + batch_id, stored, archive_root, message_sink,
-                     fetcher_factory, ocr_factory, captioner_factory, media_store)
+                     fetcher_factory, ocr_factory, captioner_factory, media_store, stream)
 
     writer = feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
