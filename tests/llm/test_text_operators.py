@@ -84,6 +84,16 @@ def test_quality_cutoffs_follow_each_source(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(1, 600))
 
 
+def test_a_small_source_keeps_its_own_style(spark):
+    """Tables with 30 signs per 100 words in a language that is mostly prose."""
+    prose, table = "word " * 9 + "end", "a b c d e f g | | |"
+    rows = [(i, f"{prose} {i}" if i < 600 else table, "en", "prose" if i < 600 else "tables") for i in range(699)]
+    docs = spark.createDataFrame([(i, t.replace("word word", f"w{i} word"), *r) for i, t, *r in rows], "doc_id long, text string, lang string, source string")
+    judged = quality.measure(docs)
+    kept = quality.judge(judged, quality.cutoffs(judged)).where("kept and source = 'tables'")
+    assert kept.count() == 99
+
+
 def test_fingerprints_and_groups_equal_brute_force(docs, texts):
     def slow(text):
         words = text.encode().lower().split()
