@@ -94,6 +94,14 @@ def test_a_small_source_keeps_its_own_style(spark):
     assert kept.count() == 99
 
 
+def test_repetition_is_judged_by_what_is_usual(spark):
+    """Where no text repeats itself, 16 % is too much, but one phrase said twice is not."""
+    words = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    texts = [words(i, 500) for i in range(50)] + [f"{words(50, 420)} {words(51, 40)} {words(51, 40)}", f"{words(52, 84)} {words(53, 8)} {words(53, 8)}"]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(52)) - {50}
+
+
 def test_fingerprints_and_groups_equal_brute_force(docs, texts):
     def slow(text):
         words = text.encode().lower().split()
