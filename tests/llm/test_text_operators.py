@@ -198,6 +198,16 @@ def test_mix_meets_targets_with_whole_documents(docs, texts, monkeypatch):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.copies for r in rows if r.copies})
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_neither_lost_nor_repeated(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one(docs).collect()]
+    assert Counter(kept) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])])
+    # A single source is its own target, so the mix takes every row once.
+    assert Counter((r.doc_id, r.text) for r in mixing.apply_mix(docs).collect()) == Counter(rows)
+
+
 def test_targets_reshare_what_is_above_the_limit(spark):
     sized = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 90)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sized).collect()}

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicflow.llm.storage import lookup, settled
+from topicflow.llm.storage import lookup, pick_rows, row_hash, settled
 
 #: Documents in one block of the flight phase.
 BLOCK = 5_000
@@ -142,29 +142,37 @@ def _flight(rows: DataFrame, group: list[str], last: bool) -> DataFrame:
             close(None)
             yield flush(schema)
 
-    placed = rows.repartition(*(group[:1] if last else group)).sortWithinPartitions(*group, "luck", "id")
+    placed = rows.repartition(*(group[:1] if last else group)).sortWithinPartitions(*group, "luck", "id", "row")
     return placed.mapInArrow(run, placed.schema)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 7) -> DataFrame:
-    """(doc_id, size, source_size, target, copies) for every document.
+    """(doc_id, size, source_size, target, copies) for every document, also for those without an id.
 
     `copies` says how often the mix takes the document, from 0 to `max_repeats`. The
     same documents and seed give the same mix, however they are partitioned. Texts
     that are NULL or hold no word have size 0 and are taken as often as their source
     gives at least. NULL is a source of its own.
     """
-    sized = settled(docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")))
+    return _mixed(docs, weights, max_repeats, seed).drop("row")
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> DataFrame:
+    """The mix with each row's hash in the column `row`."""
+    sized = settled(docs.select(
+        F.col("doc_id").alias("id"), row_hash(docs).alias("row"), "source", word_count(F.col("text")).alias("size")
+    ))
+    drawn = lambda s: F.when(F.col("id").isNull(), F.xxhash64("row", F.lit(s))).otherwise(F.xxhash64("id", F.lit(s)))
     targets = lookup(source_targets(sized, weights, max_repeats)).withColumnRenamed("source", "of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(rate + _EDGE)
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["of"])).select(
         "source",
         F.floor(F.log2(F.greatest("size", F.lit(1)))).alias("class"),
-        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)).alias("block"),
-        "id", "size", "source_size", "target",
+        F.pmod(drawn(seed), F.lit(1 << 20)).alias("block"),
+        "id", "row", "size", "source_size", "target",
         whole.alias("whole"),
-        (F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(1 << 52)) / float(1 << 52)).alias("luck"),
+        (F.pmod(drawn(seed + 1), F.lit(1 << 52)) / float(1 << 52)).alias("luck"),
         F.greatest(rate - whole, F.lit(0.0)).alias("chance"),
     )
     counts = lookup(rows.groupBy("source", "class").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))).withColumnsRenamed(
@@ -178,15 +186,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
     landed = _flight(flown.where(between), ["source", "class"], last=True)
     decided = rows.where(~open_).withColumn("chance", F.lit(0.0)).union(flown.where(~between)).union(landed)
     return decided.select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies")
+        F.col("id").alias("doc_id"), "row", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies")
     )
 
 
 def apply_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 7) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it, all columns kept.
 
-    Rows that share a doc_id also share the larger of their numbers of copies.
+    Rows that share a doc_id or have none are taken each by its own number of copies.
     """
-    taken = mix(docs, weights, max_repeats, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), "doc_id")
-    return rows.join(taken, "doc_id").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    taken = _mixed(docs, weights, max_repeats, seed).groupBy("doc_id", "row").agg(
+        F.count("*").alias("n_rows"), F.sum("copies").alias("copies")
+    )
+    return pick_rows(docs, taken.where("copies > 0"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from topicflow.llm.components import components
-from topicflow.llm.storage import settled
+from topicflow.llm.storage import pick_rows, row_hash, settled
 
 BITS = 64
 #: Fingerprints that one lookup table should hold, so that it fits into a task.
@@ -191,6 +191,16 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document with the smallest id of each group of near copies, all columns kept."""
-    found = near_duplicates(docs, shingle, max_bits).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(found.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near copies, all columns kept.
+
+    Exactly one row of each group stays, also if rows share an id or have none. A row
+    without an id stays only if no row of its group has one.
+    """
+    keyed = docs.select(F.struct("doc_id", row_hash(docs).alias("row")).alias("key"), "text")
+    rows = settled(fingerprints(keyed, shingle, "key").groupBy("key", "fingerprint").agg(F.count("*").alias("n_rows")))
+    groups = settled(rows.select("fingerprint", F.col("fingerprint").alias("node")).distinct())
+    joined = components(near_links(groups, max_bits))
+    named = rows.join(joined, rows["fingerprint"] == joined["node"], "left")
+    order = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key.doc_id", "key.row", "n_rows")
+    first = named.groupBy(F.coalesce("component", "fingerprint").alias("group")).agg(F.min(order).alias("first"))
+    return pick_rows(docs, first.select("first.doc_id", "first.row", "first.n_rows", F.lit(1).alias("copies")))
