@@ -236,6 +236,17 @@ def test_surrogates_keep_type_distinctness_and_coreference():
     assert pii.replace_entities(text, found).endswith("Version 2.0.1")
 
 
+@pytest.mark.parametrize("number", ["555 123 4567", "1-800-555-1234", "1 800 555 1234", "800-555-1234"])
+def test_phone_numbers_without_a_country_code_are_replaced(number):
+    """Made-up numbers."""
+    surrogates = pii.Surrogates(b"key")
+    (found,) = pii.find_entities(f"call {number}, or not", surrogates)
+    assert (found.kind, found.start, found.end) == ("phone", 5, 5 + len(number))
+    assert found.surrogate != number and re.sub(r"\d", "0", found.surrogate) == re.sub(r"\d", "0", number)
+    assert number[:2] not in ("1-", "1 ") or found.surrogate[:2] == number[:2]
+    assert not pii.find_entities("rows 120 340 5600 and 4 555 123 4567", surrogates)
+
+
 def test_surrogates_never_collide():
     surrogates = pii.Surrogates(b"key")
     words = [f"{a}{b}" for a in "abcdefghij" for b in "abcdefghijklmnopqrstuvwxyz"] + list("abcdefghijklmnopqrstuvwxyz")

@@ -39,7 +39,8 @@ _PATTERN = regex.compile(
     (?P<email>[\w.+%-]*[^\W_]@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
     | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
     | (?P<phone>\+\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]\d{2,4}){1,3}(?!\d)
-        | \(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\d) | (?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d) | \+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d))
+        | \(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\d) | (?<![\d.-])(?:1[ .-])?\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d)
+        | (?<![\d.-])(?<!\d[ ])(?:1[ .-])?[2-9]\d{2}[ ]\d{3}[ .-]\d{4}(?![ .-]?\d) | \+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d))
     | (?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?!\d))
     | (?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
     | (?i:token|api[_-]?key|secret|password|passwd)["']?\s*[:=]\s*["']?(?P<secret>[A-Za-z0-9+/_.-]{8,})
@@ -111,8 +112,8 @@ class Surrogates:
         return f"{self.same_shape(local, 'local')}@{self.same_shape(domain[:kept], 'domain') if kept else ''}{domain[kept:]}"
 
     def phone(self, text: str) -> str:
-        """Same layout and country code."""
-        code = regex.match(r"\+\d{1,3}(?=\D)|\+\d|", text).end()
+        """Same layout, country code and leading trunk prefix."""
+        code = regex.match(r"\+\d{1,3}(?=\D)|\+\d|1(?=[ .-])|", text).end()
         return text[:code] + self.same_shape(text[code:], "phone")
 
     def card(self, text: str) -> str:
