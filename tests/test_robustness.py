@@ -10,6 +10,7 @@ from topicflow.functions.time import epoch_to_timestamp, parse_timestamp, utc_da
 from topicflow.operators.messages import decode_messages, split_rejects
 from topicflow.sources import streams
 from topicflow.sources.batches import first_batch_number, newest_attempts, stream_name, without_batch, write_batch
+from topicflow.streaming.classify import read_serving
 
 
 def test_a_new_checkpoint_continues_the_batch_numbers(spark, scratch):
@@ -46,6 +47,14 @@ def test_streams_that_take_turns_keep_all_their_rows(spark, scratch):
     assert sorted(r.id for r in newest_attempts(rest, "batch_id").collect()) == [1, 2, 3]
 
 
+def test_an_unreadable_serving_table_is_not_an_empty_one(spark, scratch):
+    assert read_serving(spark, f"{scratch}/none").count() == 0
+    with open(f"{scratch}/broken.parquet", "w") as out:
+        out.write("deliberately no Parquet, made up for this test")
+    with pytest.raises(Exception, match="broken.parquet"):
+        read_serving(spark, f"{scratch}/broken.parquet")
+
+
 def test_polls_that_arrive_late_are_kept(spark, data_dir, scratch):
     polls = spark.read.parquet(f"{data_dir}/sf0.001/submissions.parquet")
     taxonomy = spark.read.parquet(f"{data_dir}/sf0.001/taxonomy.parquet")

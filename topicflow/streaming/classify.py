@@ -11,6 +11,7 @@ applied to a streaming DataFrame directly).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +87,13 @@ def classify_stream(messages: DataFrame, model_path: str, taxonomy: DataFrame, s
 
 
 def read_serving(spark: SparkSession, serving_root: str) -> DataFrame:
-    """Current serving rows: one per id, greatest (batch_id, msg_offset) wins."""
+    """Current serving rows: one per id, greatest (batch_id, msg_offset) wins. No rows if there is no table yet."""
     try:
         log = spark.read.parquet(serving_root)
-    except Exception:
-        return spark.createDataFrame([], SERVING_SCHEMA)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], SERVING_SCHEMA)
+        raise
     log = newest_attempts(log, BATCH_COLUMN)
     current = latest_by(log.select(*SERVING_COLUMNS, BATCH_COLUMN, "msg_offset"), ["id"], [BATCH_COLUMN, "msg_offset"])
     return current.select(*SERVING_COLUMNS)
