@@ -268,6 +268,13 @@ def test_toxic_words_are_learned_and_found_in_disguise():
     assert forgiving.score("we drink Grobnak tea") < toxicity.CUTOFF <= forgiving.score("you grobnak")
 
 
+def test_the_digit_1_stands_for_i_or_l():
+    """Made-up words stand for insults."""
+    matcher = toxicity.Lexicon({"glomil": 2.0}).matcher()
+    assert matcher.rate("g1omil") == matcher.rate("G1OM11") == matcher.rate("glomi1") == matcher.rate("glomil") > 0
+    assert matcher.rate("giomil") == matcher.rate("glomii") == 0
+
+
 def test_conversations_read_back_what_went_in(spark):
     """Made-up turns that imitate control strings."""
     turns = [

@@ -32,16 +32,19 @@ SHORTEST, LONGEST = 4, 16
 MIN_TEXTS, MIN_SHARE, ENTRIES_PER_TEXT = 3, 0.75, 3
 CUTOFF = 0.3
 _FOLD = str.maketrans(LOOKALIKES | SUBSTITUTES)
+#: The digit 1 stands for i or l: it stays until a hit tells which, and all three are looked up as i.
+_FOLD_BUT_1 = str.maketrans(LOOKALIKES | SUBSTITUTES | {"1": "1"})
+_LOOK_UP = str.maketrans("1l", "ii")
 _SIGN = re.compile(r"[@$!](?=[^\W\d_])")
 _SIGNS = {"@": "a", "$": "s", "!": "i"}
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def fold(text: str) -> str:
+def fold(text: str, table: dict[int, str | int] = _FOLD) -> str:
     """Lower case with look-alikes and substitutes replaced; the length stays."""
     if "@" in text or "$" in text or "!" in text:
         text = _SIGN.sub(lambda m: _SIGNS[m[0]], text)
-    return text.lower().translate(_FOLD)
+    return text.lower().translate(table)
 
 
 @dataclass
@@ -62,10 +65,11 @@ class Matcher:
     def __init__(self, lexicon: Lexicon):
         self.middle = lexicon.middle
         self.found = ahocorasick.Automaton()
-        for entry, weight in lexicon.weights.items():
-            self.found.add_word(entry, (len(entry), weight))
-        for phrase in map(fold, lexicon.exceptions):
-            self.found.add_word(phrase, (len(phrase), 0.0))
+        alike: dict[str, dict[str, float]] = {}
+        for entry, weight in (lexicon.weights | dict.fromkeys(map(fold, lexicon.exceptions), 0.0)).items():
+            alike.setdefault(entry.translate(_LOOK_UP), {})[entry] = weight
+        for key, entries in alike.items():
+            self.found.add_word(key, list(entries.items()))
         self.empty = not len(self.found)
         if not self.empty:
             self.found.make_automaton()
@@ -74,13 +78,18 @@ class Matcher:
         """Weight of all hits over the logarithm of the length."""
         if self.empty or not text:
             return 0.0
-        folded = fold(text)
+        written = fold(text, _FOLD_BUT_1)
+        folded = written.translate(_LOOK_UP)
         hits, harmless = [], []
-        for end, (length, weight) in self.found.iter(folded):
-            start = end - length + 1
+        for end, entries in self.found.iter(folded):
+            start = end - len(entries[0][0]) + 1
             if start and folded[start - 1].isalpha():
                 continue
-            (hits if weight else harmless).append((start, end, weight))
+            there = written[start : end + 1]
+            fits = [w for entry, w in entries if entry == there or "1" in there and all(a == b or b == "1" and a in "il" for a, b in zip(entry, there))]
+            if fits:
+                weight = max(fits)
+                (hits if weight else harmless).append((start, end, weight))
         total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in harmless))
         return total / math.log(math.e + len(text) / 6)
 
