@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 BITS = 128
@@ -25,7 +26,7 @@ BLOCK_BITS = 16
 MAX_BITS = BITS // BLOCK_BITS - 2
 #: Tasks over which the rows of one key are dealt.
 SPLITS = 8
-PRINT_TYPE = "struct<high: long, low: long>"
+PRINT_TYPE = T.StructType().add("high", "long").add("low", "long")
 
 
 def _mixed(values: np.ndarray, seed: int) -> np.ndarray:

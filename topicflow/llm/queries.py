@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.llm import bpe, mixing, pii, quality, repeats, simhash, token_counts, toxicity, vectors
+from topicflow.llm import audit, bpe, mixing, pii, quality, repeats, simhash, token_counts, toxicity, vectors
 from topicflow.llm.storage import settled
 from topicflow.session import read_table
 
@@ -99,3 +99,9 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that an earlier one has."""
     cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return audit.audit_steps(audit.count_failures(docs, read_table(spark, tables_dir, "labels")))
