@@ -9,7 +9,6 @@ the prediction is the topic with the largest margin.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -101,23 +100,28 @@ _LOADED: dict[tuple[str, str], PipelineModel] = {}
 def save_model(model: PipelineModel, path: str) -> str:
     """Save the fitted pipeline as the newest version under `path`; returns its folder.
 
-    Loading `path` takes the newest version, so a save supersedes the last
-    model without deleting it.
+    Loading `path` takes the newest version, so a save supersedes the last model without
+    deleting it. The version is listed once all of its stages are written; one whose save
+    broke off is never loaded.
     """
-    target = f"{path.rstrip('/')}/version={new_attempt()}"
+    spark = SparkSession.getActiveSession()
+    version = new_attempt()
+    target = f"{path.rstrip('/')}/version={version}"
     model.write().save(target)
-    _LOADED[(SparkSession.getActiveSession().sparkContext.applicationId, target)] = model
+    spark.range(1).select(F.lit(version).alias("complete")).write.mode("append").parquet(f"{path.rstrip('/')}/complete")
+    _LOADED[(spark.sparkContext.applicationId, target)] = model
     return target
 
 
 def model_versions(path: str) -> list[str]:
-    """Saved versions under `path`, oldest first."""
-    spark = SparkSession.getActiveSession()
+    """Completely saved versions under `path`, oldest first."""
     try:
-        files = spark.read.text(f"{path.rstrip('/')}/version=*/metadata").select(F.input_file_name().alias("f"))
-    except AnalysisException:
-        return []
-    return sorted({re.search(r"version=([^/]+)", r.f).group(1) for r in files.collect()})
+        listed = SparkSession.getActiveSession().read.schema("complete string").parquet(f"{path.rstrip('/')}/complete")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return []
+        raise
+    return sorted(r["complete"] for r in listed.collect())
 
 
 def load_model(path: str) -> PipelineModel:
@@ -126,9 +130,17 @@ def load_model(path: str) -> PipelineModel:
     Versions are immutable, so a version already loaded in this application is
     reused instead of being read again.
     """
-    versions = model_versions(path)
-    folder = f"{path.rstrip('/')}/version={versions[-1]}" if versions else path
+    return load_version(path)[0]
+
+
+def load_version(path: str) -> tuple[PipelineModel, str]:
+    """The newest model under `path` and the name of its version, which grows with time.
+
+    A model that was saved at `path` itself has no version; its name is empty.
+    """
+    version = (model_versions(path) or [""])[-1]
+    folder = f"{path.rstrip('/')}/version={version}" if version else path
     key = (SparkSession.getActiveSession().sparkContext.applicationId, folder)
     if key not in _LOADED:
         _LOADED[key] = PipelineModel.load(folder)
-    return _LOADED[key]
+    return _LOADED[key], version

@@ -7,10 +7,16 @@ collapses, so a retry changes nothing and nothing is deleted. Messages without a
 to a reject folder per batch. The model is loaded once when the query starts
 and applied inside `foreachBatch` (a fitted one-vs-rest pipeline cannot be
 applied to a streaming DataFrame directly).
+
+A served row has a version of two parts: first the message it comes from, then the model
+that classified it. So posts can be classified again after retraining: the new rows
+replace those of the same message, and a message delivered later still replaces both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicflow.functions.text import all_text
 from topicflow.functions.time import epoch_to_timestamp
-from topicflow.operators.classifier import classify, load_model
+from topicflow.operators.classifier import classify, load_version
 from topicflow.operators.messages import parse_envelopes, split_rejects
 from topicflow.operators.taxonomy import attach_label
 from topicflow.operators.versions import latest_by
@@ -27,6 +33,8 @@ from topicflow.schemas import SERVING_COLUMNS, SERVING_SCHEMA
 from topicflow.sources.batches import first_batch_number, new_attempt, newest_attempts, stream_name, write_batch
 
 BATCH_COLUMN = "batch_id"
+#: What makes one row of an id newer than another: its message, then its model.
+VERSION = [BATCH_COLUMN, "msg_offset", "model"]
 
 
 def serving_rows(decoded: DataFrame, model: PipelineModel, taxonomy: DataFrame) -> DataFrame:
@@ -51,23 +59,32 @@ def serving_rows(decoded: DataFrame, model: PipelineModel, taxonomy: DataFrame)
 
 
 def process_batch(batch: DataFrame, batch_id: int, model: PipelineModel, taxonomy: DataFrame,
-                  serving_root: str, reject_root: str, stream: str = "") -> None:
-    """One micro-batch: rejects to their folder, served rows to the serving table."""
+                  serving_root: str, reject_root: str, stream: str = "", version: str = "") -> None:
+    """One micro-batch: rejects to their folder, served rows to the serving table.
+
+    `version` names the model's version and is kept with the rows.
+    """
     parsed = parse_envelopes(batch).persist()
     good, bad = split_rejects(parsed)
     try:
         write_batch(bad, reject_root, BATCH_COLUMN, batch_id, stream)
-        write_batch(serving_rows(good, model, taxonomy), serving_root, BATCH_COLUMN, batch_id, stream)
+        rows = serving_rows(good, model, taxonomy).withColumn("model", F.lit(version))
+        write_batch(rows, serving_root, BATCH_COLUMN, batch_id, stream)
     finally:
         parsed.unpersist()
 
 
 def classify_stream(messages: DataFrame, model_path: str, taxonomy: DataFrame, serving_root: str,
                     reject_root: str, checkpoint: str, available_now: bool = False,
-                    processing_time: str | None = None) -> StreamingQuery:
+                    processing_time: str | None = None,
+                    open_batch: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start the classification stream; progress is checkpointed so a restart
-    resumes after the last committed batch without loss or duplicates."""
-    model = load_model(model_path)
+    resumes after the last committed batch without loss or duplicates.
+
+    `open_batch` turns a micro-batch into message records where the stream only names
+    them, as `MessageLog.open_commits` does.
+    """
+    model, version = load_version(model_path)
     taxonomy = taxonomy.persist()
     first = first_batch_number(
         messages.sparkSession, checkpoint, {serving_root: BATCH_COLUMN, reject_root: BATCH_COLUMN}
@@ -76,7 +93,8 @@ def classify_stream(messages: DataFrame, model_path: str, taxonomy: DataFrame, s
     stream = stream_name(messages.sparkSession, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, first + batch_id, model, taxonomy, serving_root, reject_root, stream)
+        records = open_batch(batch) if open_batch else batch
+        process_batch(records, first + batch_id, model, taxonomy, serving_root, reject_root, stream, version)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
@@ -86,24 +104,71 @@ def classify_stream(messages: DataFrame, model_path: str, taxonomy: DataFrame, s
     return writer.start()
 
 
-def read_serving(spark: SparkSession, serving_root: str) -> DataFrame:
-    """Current serving rows: one per id, greatest (batch_id, msg_offset) wins. No rows if there is no table yet."""
+def _open_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """All rows at `root` with their model's version, empty where an older writer did not keep it."""
     try:
-        log = spark.read.parquet(serving_root)
+        schema = spark.read.parquet(root).schema
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], SERVING_SCHEMA)
+            return None
         raise
-    log = newest_attempts(log, BATCH_COLUMN)
-    current = latest_by(log.select(*SERVING_COLUMNS, BATCH_COLUMN, "msg_offset"), ["id"], [BATCH_COLUMN, "msg_offset"])
-    return current.select(*SERVING_COLUMNS)
+    if "model" not in schema.fieldNames():
+        schema = schema.add("model", "string")
+    return spark.read.schema(schema).parquet(root).withColumn("model", F.coalesce("model", F.lit("")))
+
+
+def rescored_root(serving_root: str) -> str:
+    """Where a serving table keeps rows that were classified again."""
+    return f"{serving_root.rstrip('/')}-rescored"
+
+
+def serving_log(spark: SparkSession, serving_root: str) -> DataFrame | None:
+    """Every served row with its version, classified again or not; None if there is no table yet."""
+    log = _open_log(spark, serving_root)
+    if log is None:
+        return None
+    columns = [*SERVING_COLUMNS, *VERSION]
+    log = newest_attempts(log, BATCH_COLUMN).select(*columns)
+    again = _open_log(spark, rescored_root(serving_root))
+    return log if again is None else log.unionByName(again.select(*columns))
+
+
+def read_serving(spark: SparkSession, serving_root: str) -> DataFrame:
+    """Current serving rows: one per id, the greatest version wins. No rows if there is no table yet."""
+    log = serving_log(spark, serving_root)
+    if log is None:
+        return spark.createDataFrame([], SERVING_SCHEMA)
+    return latest_by(log, ["id"], VERSION).select(*SERVING_COLUMNS)
+
+
+def rescore_serving(spark: SparkSession, serving_root: str, model_path: str) -> DataFrame:
+    """Classify all current posts with the newest model and write the new rows back.
+
+    Only rows that an older model classified are written, each with its message's version,
+    so running again changes nothing, and a run that breaks off can be repeated. Returns
+    the table as read afterwards, with what was predicted before in `previous_category`.
+    """
+    model, version = load_version(model_path)
+    log = serving_log(spark, serving_root)
+    if log is None:
+        return spark.createDataFrame([], SERVING_SCHEMA.add("previous_category", "string"))
+    stale = latest_by(log, ["id"], VERSION).where(F.col("model") < version)
+    texts = stale.withColumn("previous_category", F.col("predicted_category")).withColumn(
+        "_text", F.col("all_text")).withColumn("all_text", F.coalesce("all_text", F.lit("")))
+    scored = classify(model, texts).withColumn("all_text", F.col("_text")).withColumn("model", F.lit(version))
+    target = f"{rescored_root(serving_root)}/run={new_attempt()}"
+    scored.select(*SERVING_COLUMNS, *VERSION, "previous_category").write.parquet(target)
+    written = spark.read.parquet(target).select("id", F.lit(True).alias("_written"), "previous_category")
+    current = read_serving(spark, serving_root).join(written, "id", "left")
+    before = F.when(F.col("_written"), F.col("previous_category")).otherwise(F.col("predicted_category"))
+    return current.select(*SERVING_COLUMNS, before.alias("previous_category"))
 
 
 def new_serving_table(spark: SparkSession, root: str) -> str:
     """Start an empty serving table (the 15 typed served fields) at a new location
     under `root` and return it; earlier tables are left in place."""
     target = f"{root.rstrip('/')}/serving-{new_attempt()}"
-    empty = spark.createDataFrame([], SERVING_SCHEMA).withColumn("msg_offset", F.lit(None).cast("long"))
+    empty = spark.createDataFrame([], SERVING_SCHEMA).withColumn("msg_offset", F.lit(None).cast("long")).withColumn("model", F.lit(""))
     write_batch(empty, target, BATCH_COLUMN, -1)
     return target
 
@@ -114,9 +179,8 @@ def read_rejects(spark: SparkSession, reject_root: str) -> DataFrame:
 
 
 def compact_stream_table(spark: SparkSession, serving_root: str, target: str) -> DataFrame:
-    """Compact a streamed serving table (newest attempt of each batch, then the
-    current row per id) into a new location partitioned by UTC creation date."""
+    """Compact a streamed serving table (the current row per id) into a new location
+    partitioned by UTC creation date."""
     from topicflow.plans.curation import compact_served
 
-    log = newest_attempts(spark.read.parquet(serving_root), BATCH_COLUMN)
-    return compact_served(log, target)
+    return compact_served(latest_by(serving_log(spark, serving_root), ["id"], VERSION).drop("model"), target)
