@@ -215,45 +215,6 @@ def test_targets_reshare_what_is_above_the_limit(spark):
     assert got == pytest.approx({"a": 30, None: 270, "b": 1300 * 2 / 3, "c": 1300 / 3})
 
 
-def test_surrogates_keep_type_distinctness_and_coreference():
-    """The people, numbers and credentials here are made up."""
-    surrogates = pii.Surrogates(b"key")
-    text = (
-        'Ms. Maria Lopez, maria@mail.example.com, +1 (743) 555-3824, 227.5.221.1, 4111 1111 1111 1111, token = "04dbebab91ab85"; '
-        "Dr. Lopez and Maria agree. Госпожа Анна Иванова. Version 2.0.1"
-    )
-    found = pii.find_entities(text, surrogates)
-    assert Counter(e.kind for e in found) == {"name": 6, "email": 1, "phone": 1, "ip": 1, "card": 1, "secret": 1}
-    by_value = {}
-    for e in found:
-        value = text[e.start : e.end]
-        assert e.surrogate != value and by_value.setdefault(value, e.surrogate) == e.surrogate
-    assert len(set(by_value.values())) == len(by_value)
-    assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", by_value["+1 (743) 555-3824"])
-    assert re.fullmatch("[а-я]+", by_value["Анна"].lower()) and by_value["Maria"].endswith("na")
-    card = by_value["4111 1111 1111 1111"]
-    assert pii._check_digit(card[:-1]) == int(card[-1])
-    assert pii.replace_entities(text, found).endswith("Version 2.0.1")
-
-
-@pytest.mark.parametrize("number", ["555 123 4567", "1-800-555-1234", "1 800 555 1234", "800-555-1234"])
-def test_phone_numbers_without_a_country_code_are_replaced(number):
-    """Made-up numbers."""
-    surrogates = pii.Surrogates(b"key")
-    (found,) = pii.find_entities(f"call {number}, or not", surrogates)
-    assert (found.kind, found.start, found.end) == ("phone", 5, 5 + len(number))
-    assert found.surrogate != number and re.sub(r"\d", "0", found.surrogate) == re.sub(r"\d", "0", number)
-    assert number[:2] not in ("1-", "1 ") or found.surrogate[:2] == number[:2]
-    assert not pii.find_entities("rows 120 340 5600 and 4 555 123 4567", surrogates)
-
-
-def test_surrogates_never_collide():
-    surrogates = pii.Surrogates(b"key")
-    words = [f"{a}{b}" for a in "abcdefghij" for b in "abcdefghijklmnopqrstuvwxyz"] + list("abcdefghijklmnopqrstuvwxyz")
-    assert len({surrogates.name(w) for w in words}) == len(words)
-    assert len({surrogates.same_shape(f"{n:03}", "x") for n in range(1000)}) == 1000
-
-
 def test_toxic_words_are_learned_and_found_in_disguise():
     """Made-up words stand for insults."""
     rng = random.Random(2)

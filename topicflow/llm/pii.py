@@ -11,18 +11,21 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: Titles in front of names, by the gender they state.
-TITLES = {
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "Госпожа", "Κυρία"],
-    "m": ["Mr", "Mister", "Herr", "Señor", "Monsieur", "Господин", "Κύριος"],
-    "": ["Dr", "Prof"],
+#: Titles in front of names.
+TITLES = ["Mrs", "Ms", "Miss", "Mr", "Mister", "Dr", "Prof", "Frau", "Herr", "Señora", "Señor", "Sra", "Sr", "Madame", "Mme",
+          "Monsieur", "Госпожа", "Господин", "Κυρία", "Κύριος"]
+#: Common given names by gender. They tell a name from other words without a title, and a gender that the ending hides.
+GIVEN_NAMES = {
+    "f": ["Mary", "Elizabeth", "Jennifer", "Susan", "Margaret", "Karen", "Helen", "Sharon", "Carol", "Ruth", "Alice", "Judith", "Anne",
+          "Jane", "Emily", "Rachel", "Sarah", "Deborah", "Isabel", "Carmen", "Ingrid", "Maria", "Anna", "Laura", "Barbara", "Linda"],
+    "m": ["James", "John", "Robert", "Michael", "William", "David", "Richard", "Joseph", "Thomas", "Charles", "Daniel", "Matthew",
+          "Anthony", "Paul", "Andrew", "Joshua", "Kevin", "Brian", "George", "Edward", "Peter", "Luca", "Nikita", "Ilya", "Hans", "José"],
 }
 #: Letters that names may hold in each script, and consonants and vowels that surrogates are made of.
 SCRIPTS = (
@@ -30,14 +33,12 @@ SCRIPTS = (
     ("абвгдежзийклмнопрстуфхцчшщъыьэюяёіїєґ", "бвгдзклмнпрст", "аеиоу"),
     ("αβγδεζηθικλμνξοπρσςτυφχψωάέήίόύώϊϋΐΰ", "βγδζκλμνπρστ", "αειου"),
 )
-#: What given names of each gender and all other names end in, by script.
+#: What surrogates for names of each gender, and for all others, end in, by script.
 ENDINGS = {"f": ("na", "на", "να"), "m": ("do", "дор", "δος"), "": ("n", "н", "ν")}
-_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-_NAME = r"[\p{Lu}][\p{Ll}]+"
+_GENDERS = {name.lower(): gender for gender, names in GIVEN_NAMES.items() for name in names}
 _PATTERN = regex.compile(
     r"""
-    (?P<email>[\w.+%-]*[^\W_]@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
-    | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
+    (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
     | (?P<phone>\+\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]\d{2,4}){1,3}(?!\d)
         | \(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\d) | (?<![\d.-])(?:1[ .-])?\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d)
         | (?<![\d.-])(?<!\d[ ])(?:1[ .-])?[2-9]\d{2}[ ]\d{3}[ .-]\d{4}(?![ .-]?\d) | \+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d))
@@ -47,8 +48,22 @@ _PATTERN = regex.compile(
     """,
     regex.VERBOSE,
 )
-_HINT = regex.compile(r"[0-9@=:]")
-_TITLED = regex.compile(r"\b(%s)\.?\s+(%s(?:[ -]%s){0,2})" % ("|".join(_GENDERS), _NAME, _NAME))
+_HINT = regex.compile(r"[0-9=:]")
+#: Characters of a value that are moved together.
+PIECE = 64
+#: What stands before and after the @ of an address, within the longest that mail allows.
+_LOCAL, LOCAL_LENGTH = regex.compile(r"[\w.+%-]*+(?<=[^\W_])$"), 64
+_DOMAIN, DOMAIN_LENGTH = regex.compile(r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"), 255
+#: A capitalised word, with capitals or an apostrophe inside, or an initial.
+_WORD = r"\p{Lu}(?:['’]?\p{L}){1,39}+(?!['’]?\p{L})"
+_INITIAL = r"\p{Lu}(?:\.|(?=\s+\p{Lu}))"
+#: Small words inside names.
+_BETWEEN = "von|van|der|den|zu|de|del|della|di|da|dos|du|la|le|bin|ibn|al|el"
+_PERSON = regex.compile(
+    rf"\b(?:(?i:{'|'.join(TITLES)})\b\.?\s+|(?=(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)})\s+\p{{Lu}}))"
+    rf"(?P<name>(?:{_WORD}|{_INITIAL})(?:[\s-]+(?:(?:{_BETWEEN})\s+){{0,3}}(?:{_WORD}|{_INITIAL}))*)"
+)
+_PART = regex.compile(r"\p{Lu}[\p{L}'’]*")
 _RESERVED = regex.compile(r"(?:^|\.)(?:example\.(?:com|org|net)|[A-Za-z]+)$")
 _DIGITS, _LOWER, _UPPER, _HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 
@@ -91,7 +106,19 @@ class Surrogates:
         return moved
 
     def same_shape(self, text: str, kind: str, alphabets: tuple[str, ...] = (_DIGITS, _LOWER, _UPPER)) -> str:
-        """Another text with a character of the same class at each place; signs stay."""
+        """Another text with a character of the same class at each place; signs stay.
+
+        A long text is taken in pieces, each moved in an order of its own that depends on the
+        pieces before it, so texts that differ anywhere still get different surrogates.
+        """
+        pieces, before = [], hashlib.sha256()
+        for at in range(0, len(text), PIECE):
+            piece = text[at : at + PIECE]
+            pieces.append(self._piece(piece, kind + (before.hexdigest() if at else ""), alphabets))
+            before.update(piece.encode("utf-8", "replace"))
+        return "".join(pieces)
+
+    def _piece(self, text: str, kind: str, alphabets: tuple[str, ...]) -> str:
         classes = [next((a for a in alphabets if c in a), c) for c in text]
         x, size = 0, 1
         for c, a in zip(text, classes):
@@ -134,13 +161,20 @@ class Surrogates:
         """Same layout."""
         return self.same_shape(text, "ssn")
 
-    def name(self, word: str, gender: str = "") -> str:
-        """A pronounceable name of the same script; given names also show their gender.
+    def name(self, word: str) -> str:
+        """A pronounceable name of the same script, gender and case; an initial stays one.
 
-        Numbers all words over the script's letters, and all words made of syllables,
-        by length, and pairs them within each length of syllables.
+        The word alone decides, so a name has one surrogate in all texts. Numbers all words
+        over the script's letters, and all words made of syllables, by length, and pairs them
+        within each length of syllables.
         """
         low = word.lower()
+        if len(word) == 1:
+            return self.same_shape(word, "initial", tuple(s for letters, *_ in SCRIPTS for s in (letters, letters.upper())))
+        for mark in "'’":
+            if mark in word:
+                return mark.join(self.name(part) if part else "" for part in word.split(mark))
+        gender = _GENDERS.get(low, "f" if low[-1] in "aаα" else "")
         at = next((i for i, s in enumerate(SCRIPTS) if set(low) <= set(s[0])), None)
         if at is None:
             return self.same_shape(word, "name", tuple(s for letters, *_ in SCRIPTS for s in (letters, letters.upper())))
@@ -157,7 +191,8 @@ class Surrogates:
         for _ in range(n):
             x, i = divmod(x, len(syllables))
             parts.append(syllables[i])
-        return ("".join(parts) + ENDINGS[gender][at]).capitalize()
+        moved = "".join(parts) + ENDINGS[gender][at]
+        return moved.upper() if word.isupper() else moved.capitalize()
 
 
 def _check_digit(digits: str) -> int:
@@ -167,30 +202,52 @@ def _check_digit(digits: str) -> int:
     return -(sum(doubled) + sum(values[-2::-2])) % 10
 
 
+def _find_emails(text: str) -> Iterator[tuple[int, int, str]]:
+    """Addresses around each @; only what surrounds the sign is looked at."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = max(done, at - LOCAL_LENGTH)
+        local, domain = _LOCAL.search(text[start:at]), _DOMAIN.match(text[at + 1 : at + 1 + DOMAIN_LENGTH])
+        if local and local[0] and domain:
+            yield start + local.start(), at + 1 + domain.end(), "email"
+        done, at = at + 1, text.find("@", at + 1)
+
+
+def _find_names(text: str) -> Iterator[tuple[int, int, str]]:
+    """Names after a title or that begin with a common given name, and the same words elsewhere."""
+    names = set()
+    for m in _PERSON.finditer(text):
+        for part in _PART.finditer(m["name"]):
+            if len(part[0]) > 1:
+                names.add(part[0])
+            else:
+                yield m.start("name") + part.start(), m.start("name") + part.end(), "name"
+    if names:
+        for m in regex.finditer(r"\b(?:\L<names>)\b", text, names=list(names)):
+            yield *m.span(), "name"
+
+
 def find_entities(text: str, surrogates: Surrogates) -> list[Entity]:
     """All personal data in a text, in order and without overlap.
 
-    People are recognised by a title; their names are then replaced wherever they
-    stand in the text.
+    People are recognised by a title or a common given name in front; their names are then
+    replaced wherever they stand in the text. Where two finds overlap, the one that starts
+    first counts, then the longer one, and the rest of the other is still replaced.
     """
-    found = []
+    found = [*_find_emails(text), *_find_names(text)]
     if _HINT.search(text):
-        for m in _PATTERN.finditer(text):
-            kind = m.lastgroup
-            found.append(Entity(*m.span(kind), kind, getattr(surrogates, kind)(m[kind])))
-    names: dict[str, str] = {}
-    for m in _TITLED.finditer(text):
-        *given, surname = regex.split(" ", m[2])
-        for part in given:
-            names.update(dict.fromkeys(part.split("-"), _GENDERS[m[1]]))
-        for word in surname.split("-"):
-            names.setdefault(word, "")
-    if names:
-        known = regex.compile(r"\b(?:\L<names>)\b", names=list(names))
-        found += [Entity(*m.span(), "name", surrogates.name(m[0], names[m[0]])) for m in known.finditer(text)]
-        found.sort(key=lambda e: (e.start, -e.end))
-        found = [e for before, e in pairwise([Entity(0, 0, "", ""), *found]) if e.start >= before.end]
-    return found
+        found += ((*m.span(m.lastgroup), m.lastgroup) for m in _PATTERN.finditer(text))
+    kept, done, known = [], 0, {}
+    for start, end, kind in sorted(found, key=lambda f: (f[0], -f[1])):
+        if end <= done:
+            continue
+        value = text[max(start, done) : end]
+        whole = start >= done or kind == "email"
+        if (value, kind, whole) not in known:
+            known[value, kind, whole] = getattr(surrogates, kind)(value) if whole else surrogates.same_shape(value, kind)
+        kept.append(Entity(max(start, done), end, kind, known[value, kind, whole]))
+        done = end
+    return kept
 
 
 def replace_entities(text: str, entities: list[Entity]) -> str:
@@ -206,8 +263,9 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", entities_
     """All columns, with surrogates in the text, and a list of what was replaced.
 
     The list holds start and end in the original text, kind and surrogate; leave it out
-    with `entities_column=None`. NULL texts stay NULL with an empty list. Keep the key
-    secret and stable: it alone decides the surrogates.
+    with `entities_column=None`. NULL texts stay NULL with an empty list, repeated rows get
+    equal results, and the work grows with a text's length alone, whatever it holds. Keep
+    the key secret and stable: it and the value alone decide a surrogate.
     """
     names = [c for c in docs.columns if c != entities_column]
     at = names.index(text_column)
