@@ -152,3 +152,33 @@ def test_messages_that_run_on_are_rejected(spark, taxonomy, scratch):
     classify.classify_stream(stream, f"{scratch}/model", taxonomy, f"{scratch}/serving", f"{scratch}/rejects", f"{scratch}/ckpt", available_now=True).awaitTermination()
     assert [r.id for r in classify.read_serving(spark, f"{scratch}/serving").collect()] == ["good"]
     assert {(r.value, r.reason) for r in classify.read_rejects(spark, f"{scratch}/rejects").collect()} == {(v, "malformed") for v in RUNS_ON}
+
+
+def test_compacted_table_is_merged_with_new_batches_only(spark, taxonomy, scratch):
+    serving, model_path = f"{scratch}/serving", f"{scratch}/model"
+    train(spark, model_path)
+    model, version = classify.load_version(model_path)
+
+    def deliver(batch_id, *records):
+        batch = spark.createDataFrame(records, MESSAGE_SCHEMA)
+        classify.process_batch(batch, batch_id, model, taxonomy, serving, f"{scratch}/rejects", "s", version)
+
+    def scores():
+        return {r.id: (r.score, r.predicted_category) for r in classify.read_serving(spark, serving).collect()}
+
+    deliver(0, message(1, "x", "word0"), message(2, "y", "word1"))
+    deliver(5, message(3, "z", "word2", score=3))
+    before = scores()
+    classify.compact_serving(spark, serving)
+    assert scores() == before == {"x": (1, "sport"), "y": (1, "ent"), "z": (3, "pol")}
+    deliver(4, message(9, "z", "word0", score=8), message(9, "x", "word3", score=2), message(8, "w", "word1"))
+    expected = {"x": (2, "oth"), "y": (1, "ent"), "z": (3, "pol"), "w": (1, "ent")}
+    assert scores() == expected
+    deliver(5, message(3, "z", "word2", score=3))
+    train(spark, model_path, shift=1)
+    classify.rescore_serving(spark, serving, model_path)
+    classify.compact_serving(spark, serving)
+    classify.compact_serving(spark, serving)
+    moved = {"sport": "ent", "ent": "pol", "pol": "oth", "oth": "sport"}
+    assert {i: s for i, (s, _) in scores().items()} == {i: s for i, (s, _) in expected.items()}
+    assert set(scores()) == set(expected) and all(c in moved for _, c in scores().values())

@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from topicflow.functions.text import all_text
@@ -28,9 +29,16 @@ from topicflow.functions.time import epoch_to_timestamp
 from topicflow.operators.classifier import classify, load_version
 from topicflow.operators.messages import parse_envelopes, split_rejects
 from topicflow.operators.taxonomy import attach_label
-from topicflow.operators.versions import latest_by
+from topicflow.operators.versions import latest_by, merge_newer
 from topicflow.schemas import SERVING_COLUMNS, SERVING_SCHEMA
-from topicflow.sources.batches import first_batch_number, new_attempt, newest_attempts, stream_name, write_batch
+from topicflow.sources.batches import (
+    ATTEMPT_COLUMN,
+    first_batch_number,
+    new_attempt,
+    newest_attempts,
+    stream_name,
+    write_batch,
+)
 
 BATCH_COLUMN = "batch_id"
 #: What makes one row of an id newer than another: its message, then its model.
@@ -122,23 +130,78 @@ def rescored_root(serving_root: str) -> str:
     return f"{serving_root.rstrip('/')}-rescored"
 
 
-def serving_log(spark: SparkSession, serving_root: str) -> DataFrame | None:
-    """Every served row with its version, classified again or not; None if there is no table yet."""
-    log = _open_log(spark, serving_root)
-    if log is None:
-        return None
-    columns = [*SERVING_COLUMNS, *VERSION]
-    log = newest_attempts(log, BATCH_COLUMN).select(*columns)
-    again = _open_log(spark, rescored_root(serving_root))
-    return log if again is None else log.unionByName(again.select(*columns))
+def compacted_root(serving_root: str) -> str:
+    """Where a serving table keeps its compacted versions."""
+    return f"{serving_root.rstrip('/')}-compacted"
+
+
+def _compacted(spark: SparkSession, serving_root: str) -> tuple[DataFrame | None, set[str]]:
+    """The newest complete compacted table and the log folders that it holds."""
+    try:
+        versions = spark.read.schema("version string").parquet(f"{compacted_root(serving_root)}/complete").collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None, set()
+        raise
+    newest = f"{compacted_root(serving_root)}/{max(r['version'] for r in versions)}"
+    return spark.read.parquet(f"{newest}/rows"), {r["folder"] for r in spark.read.parquet(f"{newest}/folders").collect()}
+
+
+def _new_rows(spark: SparkSession, serving_root: str, held: set[str]) -> tuple[DataFrame | None, set[str]]:
+    """Served rows outside the folders `held`, classified again or not, and the folders they are in.
+
+    Folders are picked by name, so those already held are not read.
+    """
+    found, folders = None, set()
+    for root, column in ((serving_root, ATTEMPT_COLUMN), (rescored_root(serving_root), "run")):
+        log = _open_log(spark, root)
+        if log is None:
+            continue
+        if column in log.columns:
+            names = {r[0] for r in log.select(column).distinct().collect()} - held
+            log = log.where(F.col(column).isin(list(names)))
+            folders |= names
+        if column == ATTEMPT_COLUMN:
+            log = newest_attempts(log, BATCH_COLUMN)
+        rows = log.select(*SERVING_COLUMNS, *VERSION)
+        found = rows if found is None else found.unionByName(rows)
+    return found, folders
+
+
+def current_versions(spark: SparkSession, serving_root: str) -> DataFrame | None:
+    """The current row of each id with its version; None if there is no table yet.
+
+    After `compact_serving` only rows written since are shuffled; they replace rows of the
+    compacted table in place.
+    """
+    base, held = _compacted(spark, serving_root)
+    rows, folders = _new_rows(spark, serving_root, held)
+    if base is None:
+        return None if rows is None else latest_by(rows, ["id"], VERSION)
+    return merge_newer(base, rows, ["id"], VERSION) if folders else base
+
+
+def compact_serving(spark: SparkSession, serving_root: str) -> None:
+    """Bring the compacted table up to date with what was served since; readers then start from it.
+
+    It is a new version, listed once complete, so readers and streams go on meanwhile.
+    """
+    base, held = _compacted(spark, serving_root)
+    rows, folders = _new_rows(spark, serving_root, held)
+    if not folders:
+        return
+    version = new_attempt()
+    target = f"{compacted_root(serving_root)}/{version}"
+    merged = latest_by(rows, ["id"], VERSION) if base is None else merge_newer(base, rows, ["id"], VERSION)
+    merged.write.parquet(f"{target}/rows")
+    spark.createDataFrame([(f,) for f in sorted(held | folders)], "folder string").coalesce(1).write.parquet(f"{target}/folders")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{compacted_root(serving_root)}/complete")
 
 
 def read_serving(spark: SparkSession, serving_root: str) -> DataFrame:
     """Current serving rows: one per id, the greatest version wins. No rows if there is no table yet."""
-    log = serving_log(spark, serving_root)
-    if log is None:
-        return spark.createDataFrame([], SERVING_SCHEMA)
-    return latest_by(log, ["id"], VERSION).select(*SERVING_COLUMNS)
+    current = current_versions(spark, serving_root)
+    return spark.createDataFrame([], SERVING_SCHEMA) if current is None else current.select(*SERVING_COLUMNS)
 
 
 def rescore_serving(spark: SparkSession, serving_root: str, model_path: str) -> DataFrame:
@@ -149,10 +212,10 @@ def rescore_serving(spark: SparkSession, serving_root: str, model_path: str) ->
     the table as read afterwards, with what was predicted before in `previous_category`.
     """
     model, version = load_version(model_path)
-    log = serving_log(spark, serving_root)
-    if log is None:
-        return spark.createDataFrame([], SERVING_SCHEMA.add("previous_category", "string"))
-    stale = latest_by(log, ["id"], VERSION).where(F.col("model") < version)
+    current = current_versions(spark, serving_root)
+    if current is None:
+        return spark.createDataFrame([], T.StructType([*SERVING_SCHEMA.fields, T.StructField("previous_category", T.StringType())]))
+    stale = current.where(F.col("model") < version)
     texts = stale.withColumn("previous_category", F.col("predicted_category")).withColumn(
         "_text", F.col("all_text")).withColumn("all_text", F.coalesce("all_text", F.lit("")))
     scored = classify(model, texts).withColumn("all_text", F.col("_text")).withColumn("model", F.lit(version))
@@ -183,4 +246,4 @@ def compact_stream_table(spark: SparkSession, serving_root: str, target: str) ->
     partitioned by UTC creation date."""
     from topicflow.plans.curation import compact_served
 
-    return compact_served(latest_by(serving_log(spark, serving_root), ["id"], VERSION).drop("model"), target)
+    return compact_served(current_versions(spark, serving_root).drop("model"), target)
