@@ -94,6 +94,31 @@ def test_a_small_source_keeps_its_own_style(spark):
     assert kept.count() == 99
 
 
+def test_each_measure_has_its_own_limit_per_source(spark):
+    """Two made-up styles: b has signs, repeated lines and phrases, and longer words. One text in each is far off in one measure."""
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+
+    def text(style, i, signs=0, lines=0, phrases=0, longer=0):
+        words = [word(5 + 3 * style + longer + i % 2) for _ in range(200)]
+        marked = signs or style * (10 + i % 5)
+        words = [w[1:] + "#" for w in words[:marked]] + words[marked:]
+        phrase = [word(5 + 3 * style) for _ in range(6)]
+        words += phrase * (phrases or style * (1 + i % 4))
+        ruled = [word(5 + 3 * style) for _ in range(20)]
+        return " ".join(words) + "\n" + "\n".join(ruled + ruled[: lines or style * (i % 4)])
+
+    odd = [{"signs": 60}, {"lines": 20}, {"phrases": 8}, {"longer": 9}]
+    rows = [(1000 * style + i, text(style, i, **(odd[i] if i < len(odd) else {})), "en", "ab"[style]) for style in (0, 1) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    measured = quality.measure(docs)
+    limits = {r.source: r for r in quality.cutoffs(measured).collect()}
+    for name in quality.USUAL:
+        assert limits["a"][f"limit_{name}"] < limits["b"][f"limit_{name}"], name
+    dropped = {r.doc_id for r in quality.judge(measured, quality.cutoffs(measured)).where("not kept and not base_failed").collect()}
+    assert {0, 1, 2, 3} <= dropped and len(dropped) < 12
+
+
 def test_repetition_is_judged_by_what_is_usual(spark):
     """Where no text repeats itself, 16 % is too much, but one phrase said twice is not."""
     words = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
