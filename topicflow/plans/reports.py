@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from topicflow.functions.text import STOP_WORDS, TEXT_FIELDS, all_text, analyze, post_terms
 from topicflow.functions.values import keyword_value
 from topicflow.operators import reports as R
+from topicflow.operators.bounds import topic_quality
 from topicflow.operators.served import accuracy, current_posts, filter_posts
 from topicflow.operators.taxonomy import attach_label
 from topicflow.session import read_table
@@ -97,6 +98,11 @@ def served_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy(served_posts(spark, tables_dir, "predicted_category", "ground_truth_category"))
 
 
+def topic_quality_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the served predictions per topic, with bounds for chance."""
+    return topic_quality(served_posts(spark, tables_dir, "predicted_category", "ground_truth_category"))
+
+
 def served_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion matrix of current served posts: posts per (weak label, prediction).
 
