@@ -18,6 +18,10 @@ TOPICS = ["sport", "ent", "pol", "oth"]
 TOP_K = 25
 SHARE_K = 5
 MAX_AUTO_BUCKETS = 50
+# Keys with several rows are broadcast to the others when at most this many.
+MAX_BROADCAST_KEYS = 1_000_000
+# Buckets of a timeline that one task makes at a time.
+SPINE_BUCKETS = 10_000
 
 
 def _rank_terms(counts: DataFrame, k: int) -> DataFrame:
@@ -37,12 +41,11 @@ def term_post_counts(posts: DataFrame, terms: str, by: str) -> DataFrame:
     return _explode_terms(posts, terms, by).groupBy("category", "term").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def _explode_terms(posts: DataFrame, terms: str, by: str, key: str | None = None) -> DataFrame:
-    """(category, [key,] term) rows. `explode_outer` plus a NULL filter keeps Spark
+def _explode_terms(posts: DataFrame, terms: str, by: str, *keep: str) -> DataFrame:
+    """(category, [kept columns,] term) rows. `explode_outer` plus a NULL filter keeps Spark
     from inferring a `size(terms) > 0` filter below the projection, which would
     evaluate the analyzer twice."""
-    keep = [F.col(by).alias("category")] + ([F.col(key).alias("_key")] if key else [])
-    exploded = posts.where(F.col(by).isNotNull()).select(*keep, F.explode_outer(F.col(terms)).alias("term"))
+    exploded = posts.where(F.col(by).isNotNull()).select(F.col(by).alias("category"), *keep, F.explode_outer(F.col(terms)).alias("term"))
     return exploded.where(F.col("term").isNotNull())
 
 
@@ -53,14 +56,18 @@ def top_terms(posts: DataFrame, terms: str = "terms", by: str = "predicted_categ
 
 def top_terms_distinct_ids(rows: DataFrame, terms: str = "terms", by: str = "category",
                            key: str = "id", k: int = TOP_K) -> DataFrame:
-    """Like `top_terms`, counting distinct keys when a key spans several rows."""
-    exploded = _explode_terms(rows, terms, by, key)
-    counts = (
-        exploded.dropDuplicates(["category", "_key", "term"])
-        .groupBy("category", "term")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
-    return _rank_terms(counts, k)
+    """Like `top_terms`, counting distinct keys when a key spans several rows.
+
+    Few keys do. Only their terms are shuffled one by one to be counted once; those of all
+    other rows are added up before the shuffle.
+    """
+    several = rows.groupBy(F.col(key).alias("_several")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    marked = rows.join(broadcast_if_small(several, MAX_BROADCAST_KEYS), F.col(key).eqNullSafe(F.col("_several")), "left")
+    shared = F.when(F.col("_rows").isNotNull(), F.struct(F.col(key)))
+    exploded = _explode_terms(marked.withColumn("_shared", shared), terms, by, "_shared")
+    once = exploded.groupBy("category", "term", "_shared").agg(F.count(F.lit(1)).alias("_n"))
+    posts = F.sum(F.when(F.col("_shared").isNull(), F.col("_n")).otherwise(1))
+    return _rank_terms(once.groupBy("category", "term").agg(posts.alias("posts")), k)
 
 
 def top_terms_other(posts: DataFrame, terms: str = "terms", by: str = "predicted_category",
@@ -107,11 +114,16 @@ def _bucket_counts(posts: DataFrame, seconds, width, by: str, topics: Sequence[s
 
 
 def _fill_spine(counts: DataFrame, width, topics: Sequence[str]) -> DataFrame:
-    """Every bucket between the first and the last, empty ones kept, 0 shown as NULL."""
+    """Every bucket between the first and the last, empty ones kept, 0 shown as NULL.
+
+    A single wrong time can stretch the range to millions of buckets, so the range is first
+    cut into pieces that several tasks fill.
+    """
     bounds = counts.agg(F.min("_bucket").alias("lo"), F.max("_bucket").alias("hi"))
-    spine = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", width.cast("long"))).alias("_bucket")
-    )
+    piece = width.cast("long") * SPINE_BUCKETS
+    pieces = bounds.where(F.col("lo").isNotNull()).select("hi", F.explode(F.sequence("lo", "hi", piece)).alias("from")).repartition("from")
+    until = F.least("hi", F.col("from") + piece - width.cast("long"))
+    spine = pieces.select(F.explode(F.sequence("from", until, width.cast("long"))).alias("_bucket"))
     return spine.join(counts, "_bucket", "left").select(
         F.timestamp_seconds("_bucket").alias("bucket_start"),
         *[F.nullif(F.col(t), F.lit(0)).cast("long").alias(t) for t in topics],
