@@ -61,7 +61,7 @@ def top_terms_distinct_ids(rows: DataFrame, terms: str = "terms", by: str = "cat
     Few keys do. Only their terms are shuffled one by one to be counted once; those of all
     other rows are added up before the shuffle.
     """
-    several = rows.groupBy(F.col(key).alias("_several")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    several = rows.groupBy(F.col(key).alias("_several")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).persist()
     marked = rows.join(broadcast_if_small(several, MAX_BROADCAST_KEYS), F.col(key).eqNullSafe(F.col("_several")), "left")
     shared = F.when(F.col("_rows").isNotNull(), F.struct(F.col(key)))
     exploded = _explode_terms(marked.withColumn("_shared", shared), terms, by, "_shared")
