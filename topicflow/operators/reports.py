@@ -24,7 +24,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 SPINE_BUCKETS = 10_000
 
 
-def _rank_terms(counts: DataFrame, k: int) -> DataFrame:
+def rank_terms(counts: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("category").orderBy(F.col("posts").desc(), F.col("term").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -51,7 +51,7 @@ def _explode_terms(posts: DataFrame, terms: str, by: str, *keep: str) -> DataFra
 
 def top_terms(posts: DataFrame, terms: str = "terms", by: str = "predicted_category", k: int = TOP_K) -> DataFrame:
     """Per category, the k terms found in the most posts; ties by term (code point)."""
-    return _rank_terms(term_post_counts(posts, terms, by), k)
+    return rank_terms(term_post_counts(posts, terms, by), k)
 
 
 def top_terms_distinct_ids(rows: DataFrame, terms: str = "terms", by: str = "category",
@@ -67,7 +67,7 @@ def top_terms_distinct_ids(rows: DataFrame, terms: str = "terms", by: str = "cat
     exploded = _explode_terms(marked.withColumn("_shared", shared), terms, by, "_shared")
     once = exploded.groupBy("category", "term", "_shared").agg(F.count(F.lit(1)).alias("_n"))
     posts = F.sum(F.when(F.col("_shared").isNull(), F.col("_n")).otherwise(1))
-    return _rank_terms(once.groupBy("category", "term").agg(posts.alias("posts")), k)
+    return rank_terms(once.groupBy("category", "term").agg(posts.alias("posts")), k)
 
 
 def top_terms_other(posts: DataFrame, terms: str = "terms", by: str = "predicted_category",
@@ -113,7 +113,7 @@ def _bucket_counts(posts: DataFrame, seconds, width, by: str, topics: Sequence[s
     return bucketed.groupBy("_bucket").agg(*[F.count_if(F.col(by) == F.lit(t)).alias(t) for t in topics])
 
 
-def _fill_spine(counts: DataFrame, width, topics: Sequence[str]) -> DataFrame:
+def fill_spine(counts: DataFrame, width, topics: Sequence[str]) -> DataFrame:
     """Every bucket between the first and the last, empty ones kept, 0 shown as NULL.
 
     A single wrong time can stretch the range to millions of buckets, so the range is first
@@ -135,7 +135,7 @@ def category_timeline(posts: DataFrame, time_col: str = "created_timestamp", by:
     """Posts of each topic per UTC, epoch-aligned bucket; rows without a time are left out."""
     timed = posts.where(F.col(time_col).isNotNull()).select(epoch_seconds(time_col).alias("_s"), by)
     counts = _bucket_counts(timed, F.col("_s"), F.lit(width_seconds), by, topics)
-    return _fill_spine(counts, F.lit(width_seconds), topics)
+    return fill_spine(counts, F.lit(width_seconds), topics)
 
 
 def auto_interval(seconds_df: DataFrame, col: str = "_s", max_buckets: int = MAX_AUTO_BUCKETS) -> DataFrame:
@@ -158,7 +158,7 @@ def auto_timeline(posts: DataFrame, time_col: str = "created_timestamp", by: str
     timed = posts.where(F.col(time_col).isNotNull()).select(epoch_seconds(time_col).alias("_s"), by)
     width = auto_interval(timed, "_s", max_buckets).scalar()
     counts = _bucket_counts(timed, F.col("_s"), width, by, topics)
-    out = _fill_spine(counts, width, topics)
+    out = fill_spine(counts, width, topics)
     return out.select("bucket_start", width.alias("bucket_seconds"), *topics)
 
 
@@ -178,4 +178,4 @@ def approx_top_terms(posts: DataFrame, terms: str = "terms", by: str = "predicte
         F.expr(f"approx_top_k(term, {4 * k}, {tracked})").alias("top")
     )
     counts = sketched.select("category", F.inline("top").alias("term", "posts"))
-    return _rank_terms(counts, k)
+    return rank_terms(counts, k)
