@@ -97,9 +97,11 @@ def evaluate(predictions: DataFrame, label: str = LABEL_COL, prediction: str = "
 _LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
-def save_model(model: PipelineModel, path: str) -> str:
+def save_model(model: PipelineModel, path: str, tables: dict[str, DataFrame] | None = None) -> str:
     """Save the fitted pipeline as the newest version under `path`; returns its folder.
 
+    `tables` are stored with it, each in a folder of its name.
+
     Loading `path` takes the newest version, so a save supersedes the last model without
     deleting it. The version is listed once all of its stages are written; one whose save
     broke off is never loaded.
@@ -108,6 +110,8 @@ def save_model(model: PipelineModel, path: str) -> str:
     version = new_attempt()
     target = f"{path.rstrip('/')}/version={version}"
     model.write().save(target)
+    for name, table in (tables or {}).items():
+        table.write.parquet(f"{target}/{name}")
     spark.range(1).select(F.lit(version).alias("complete")).write.mode("append").parquet(f"{path.rstrip('/')}/complete")
     _LOADED[(spark.sparkContext.applicationId, target)] = model
     return target

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import all_text, training_text
+from topicflow.functions.time import epoch_to_timestamp, utc_date
 from topicflow.operators import classifier as CL
 from topicflow.operators import features as FT
 from topicflow.operators.curate import train_test_split
 from topicflow.operators.served import latest_served_rows
 from topicflow.operators.taxonomy import attach_label
+from topicflow.operators.updating import start_model, update_model
 from topicflow.session import fresh_location, read_table, work_root
 
 TRAIN_WEIGHT = 0.8
 SPLIT_SEED = 0
 # L2 strengths that model selection compares.
 REG_PARAMS = (0.0, 0.001, 0.01, 0.1)
+# Posts created before this month train the first model that monthly updates continue from.
+FIRST_UPDATE = "2024-10-01"
 
 
 def model_location(spark: SparkSession, tables_dir: str) -> str:
@@ -98,6 +102,40 @@ def select_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_model(archive, taxonomy, f"{model_location(spark, tables_dir)}-selected")
 
 
+def monthly_updates(archive: DataFrame, taxonomy: DataFrame, model_path: str, first_update: str = FIRST_UPDATE,
+                    train_weight: float = TRAIN_WEIGHT, seed: int = SPLIT_SEED) -> DataFrame:
+    """Train on the posts before `first_update`, then learn each later month's posts alone.
+
+    Posts without a usable time count as old. Every model is saved under `model_path` and
+    judged by the held-out posts of all months. Returns one row per model: its step, the
+    month it added (NULL for the first), that period's archive rows, and the accuracy.
+    """
+    month = F.trunc(utc_date(epoch_to_timestamp("created_utc")), "month")
+    dated = archive.withColumn("_month", F.when(month >= F.lit(first_update).cast("date"), month).cast("string"))
+    labelled = attach_label(dated, taxonomy).select("id", "label", training_text().alias("all_text"), "_month")
+    rows = train_test_split(labelled, train_weight, seed).persist()
+    held_out = rows.where(F.col("side") == "test")
+    steps = []
+    try:
+        by_month = rows.groupBy("_month").count().orderBy(F.col("_month").cast("date"))
+        sizes = {r["_month"]: r["count"] for r in by_month.collect()}
+        for step, added in enumerate([None, *filter(None, sizes)]):
+            new = rows.where(F.col("_month").eqNullSafe(F.lit(added)) & (F.col("side") == "train"))
+            model = update_model(new, model_path) if step else start_model(new, model_path)
+            accuracy = CL.evaluate(model.transform(held_out)).first()["accuracy"]
+            steps.append((step, added, sizes.get(added, 0), accuracy))
+    finally:
+        rows.unpersist()
+    found = archive.sparkSession.createDataFrame(steps, "step int, month string, rows long, accuracy double")
+    return found.withColumn("month", F.col("month").cast("date"))
+
+
+def update_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the classifier as it learns month after month from newly archived posts alone."""
+    archive, taxonomy = read_table(spark, tables_dir, "archive"), read_table(spark, tables_dir, "taxonomy")
+    return monthly_updates(archive, taxonomy, fresh_location(spark, "monthly-model"))
+
+
 def ensure_model(spark: SparkSession, tables_dir: str) -> str:
     """Path of the saved classifier for these tables, training it first if none is saved."""
     path = model_location(spark, tables_dir)
