@@ -53,3 +53,10 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert found == {i: (count.get(i, 0), want[i]) for i in range(len(rows))}
     assert len(pairs) > 1000
     assert vectors.near_duplicates(df.limit(0)).collect() == []
+
+
+def test_rows_without_an_id_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (None, [1.0, 0.0]), (None, [1.0, 0.01]), (3, [1.0, 0.01])]
+    df = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<float>, label int")
+    found = sorted(map(tuple, vectors.near_duplicates(df).collect()), key=str)
+    assert found == [(1, 2, 1), (2, 2, 1), (3, 2, 1), (None, 0, None), (None, 0, None)]

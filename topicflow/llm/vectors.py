@@ -73,7 +73,8 @@ def near_duplicates(
 
     Two rows link if their labels are equal and not NULL and the cosine of their
     vectors is `threshold` or more. Vectors that are NULL, empty, zero or hold a NULL
-    or non-finite component link with nothing; nor do vectors of different lengths.
+    or non-finite component link with nothing; nor do vectors of different lengths, or
+    rows without an id, whose component is NULL.
     The component is the smallest id that can be reached. Equal vectors are gathered
     first and count as often as they occur. Tasks return a count and at most one
     tree of links per block, never all pairs.
@@ -82,7 +83,7 @@ def near_duplicates(
         F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.col(vector_column).cast("array<double>").alias("v")
     )
     fit = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    usable = rows.where(F.col("label").isNotNull() & F.col("v").isNotNull() & fit)
+    usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("v").isNotNull() & fit)
     groups = settled(usable.groupBy("label", "v").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
     sizes = groups.groupBy("label", F.size("v").alias("width")).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     sizes = lookup(sizes)
@@ -130,7 +131,7 @@ def near_duplicates(
     named = groups.join(counts, "node", "left").join(joined, "node", "left").select(
         groups["label"], groups["v"], (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")
     )
-    match = (rows["label"] == named["label"]) & (rows["v"] == named["v"])
+    match = rows["id"].isNotNull() & (rows["label"] == named["label"]) & (rows["v"] == named["v"])
     return rows.join(named, match, "left").select(
         rows["id"].alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", rows["id"]).alias("component_id")
     )
