@@ -1,7 +1,8 @@
 """Score toxicity with a weighted lexicon found by an Aho-Corasick automaton.
 
-The lexicon holds word beginnings, learned from labelled texts. Before matching,
-letters that only look Latin and digits written for letters are folded. A hit counts
+The lexicon holds word beginnings, learned from labelled texts. Before matching, full-width,
+mathematical and accented letters become plain ones, invisible characters go, and letters that
+only look Latin and digits written for letters are folded. A hit counts
 only where a word begins and outside of phrases known to be harmless. The sum of the
 weights is divided by the logarithm of the text's length.
 """
@@ -10,12 +11,14 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +41,14 @@ _LOOK_UP = str.maketrans("1l", "ii")
 _SIGN = re.compile(r"[@$!](?=[^\W\d_])")
 _SIGNS = {"@": "a", "$": "s", "!": "i"}
 _WORD = re.compile(r"[^\W\d_]+")
+#: Accents and other marks, and characters that are not seen.
+_HIDDEN = regex.compile(r"[\p{M}\p{Cf}]+")
 
 
 def fold(text: str, table: dict[int, str | int] = _FOLD) -> str:
-    """Lower case with look-alikes and substitutes replaced; the length stays."""
+    """Lower case with look-alikes and substitutes replaced and all that hides a letter removed."""
+    if not text.isascii():
+        text = _HIDDEN.sub("", unicodedata.normalize("NFKD", text))
     if "@" in text or "$" in text or "!" in text:
         text = _SIGN.sub(lambda m: _SIGNS[m[0]], text)
     return text.lower().translate(table)
@@ -201,7 +208,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
 
 
 def score_texts(docs: DataFrame, lexicon: Lexicon, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, score) for every row; only the text decides. NULL and empty texts score lowest."""
+    """(id, score) for every row; only the text decides.
+
+    NULL and empty texts score lowest. Repeated rows each get the same score. Texts are read
+    whole, in time that grows with their length.
+    """
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = lexicon.matcher()
