@@ -261,6 +261,13 @@ def test_the_digit_1_stands_for_i_or_l():
     assert matcher.rate("giomil") == matcher.rate("glomii") == 0
 
 
+@pytest.mark.parametrize("hidden", ["ｇｌｏｍｉｌ", "𝐠𝐥𝐨𝐦𝐢𝐥", "glömíl", "glo\u0336mi\u0336l", "glo\u200bmil", "glo\u00admil", "ＧＬ０ＭＩＬ"])
+def test_letters_in_disguise_are_found(hidden):
+    """A made-up word stands for an insult."""
+    matcher = toxicity.Lexicon({"glomil": 2.0}).matcher()
+    assert matcher.rate(f"a {hidden} b") > 0
+
+
 def test_conversations_read_back_what_went_in(spark):
     """Made-up turns that imitate control strings."""
     turns = [
@@ -285,3 +292,11 @@ def test_media_become_placeholders_with_references(spark):
     role, text, spans = chat.read_turn(one.formatted)
     assert (role, text) == ("assistant", "see <|image|>!")
     assert "".join(one.formatted[a:b] for a, b in spans) == r"see <\|image|>!"
+
+
+def test_columns_called_like_the_formatters_own(spark):
+    turns = spark.createDataFrame([("user", "old", "mine", "x.y")], "role string, formatted string, visited string, `a.b` string")
+    out = chat.format_turns(turns.withColumn("parts", F.array().cast(f"array<{chat.PART}>")))
+    row = out.first()
+    assert (row.formatted, row.visited, row["a.b"]) == ("<|turn|>user<|text|><|end|>\n", "mine", "x.y")
+    assert out.columns == ["role", "visited", "a.b", "parts", "formatted", "attachments", "n_media_tokens"]

@@ -60,13 +60,15 @@ def format_turns(turns: DataFrame, role_column: str = "role", parts_column: str
     """Add `formatted`, `attachments` (in the order of their placeholders) and `n_media_tokens`.
 
     The texts of a conversation's turns, joined in order, are its training text. Parts
-    of an unknown or no kind count as text; NULL parts, texts and roles are empty.
+    of an unknown or no kind count as text; NULL parts, texts and roles are empty. Columns
+    of `turns` that are called like the new ones are replaced.
     """
     visited = F.transform(F.coalesce(parts_column, F.array().cast(f"array<{PART}>")), _visit)
-    seen = turns.withColumn("visited", visited)
+    seen = turns.select(F.struct("*").alias("given"), visited.alias("visited"))
+    kept = [c for c in turns.columns if c.lower() not in ("formatted", "attachments", "n_media_tokens")]
     return seen.select(
-        *(seen[c] for c in turns.columns),
-        F.concat(F.lit(TURN), escape(F.col(role_column)), F.lit(TEXT), F.array_join("visited.out", ""), F.lit(END)).alias("formatted"),
+        *(F.col("given")[c].alias(c) for c in kept),
+        F.concat(F.lit(TURN), escape(F.col("given")[role_column]), F.lit(TEXT), F.array_join("visited.out", ""), F.lit(END)).alias("formatted"),
         F.array_compact("visited.attachment").alias("attachments"),
         F.reduce("visited.attachment", F.lit(0).cast("long"), lambda n, a: n + F.coalesce(a["n_tokens"], F.lit(0))).alias("n_media_tokens"),
     )
