@@ -75,6 +75,8 @@ def with_fetched(posts: DataFrame, images: DataFrame, fetcher_factory: Callable,
     known = images.select("path").union(kept.select("path")).select(path_basename("path").alias("image_name"))
     named = posts.where(is_image_post()).withColumn("img_filename", media_filename("id", "url"))
     missing = MD.fetch_candidates(named, known).dropDuplicates(["img_filename"])
+    # Names are small, so Spark would put them into few tasks; fetching them takes long.
+    missing = missing.repartition(posts.sparkSession.sparkContext.defaultParallelism)
     fetched = MD.fetch_media(missing, fetcher_factory).where(F.col("error").isNull() & F.col("content").isNotNull())
     write_files(fetched.select(F.col("img_filename").alias("name"), "content"), store)
     return images.select("path", "content").union(open_files(posts.sparkSession, store).select("path", "content"))
