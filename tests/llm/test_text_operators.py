@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from topicflow.llm import bpe, chat, mixing, pii, quality, repeats, simhash, token_counts, toxicity
 from topicflow.llm.queries import vocabulary_path
+from topicflow.llm.vocabulary import Vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, measured int, copies int, ids int, doc int, node int"
@@ -300,3 +302,13 @@ def test_columns_called_like_the_formatters_own(spark):
     row = out.first()
     assert (row.formatted, row.visited, row["a.b"]) == ("<|turn|>user<|text|><|end|>\n", "mine", "x.y")
     assert out.columns == ["role", "visited", "a.b", "parts", "formatted", "attachments", "n_media_tokens"]
+
+
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_many_sequences_decode_like_single_ones(file):
+    with open(vocabulary_path().replace("word_bpe_49k.json", file), "rb") as f:
+        vocabulary = Vocabulary(f.read())
+    encoder, decoder = bpe.Encoder(vocabulary), bpe.Decoder(vocabulary)
+    ids = [np.frombuffer(encoder.encode(t), np.int32).tolist() for t in ("one Two", "", "thrée" * 60)]
+    lists = pa.array([[5], *ids, None], pa.list_(pa.int32())).slice(1)
+    assert decoder.decode_lists(lists).to_pylist() == [*map(decoder.decode, ids), ""]

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -85,9 +86,14 @@ class Encoder(dict):
                 neighbour = found[0]
             else:
                 neighbour = before
-            if not neighbour or (known.get((neighbour, token)) or self.stays_apart(neighbour, token)):
-                last[end] = (token, start)
-                return last[end]
+            if neighbour:
+                apart = known.get((neighbour, token))
+                if apart is None:
+                    apart = self.stays_apart(neighbour, token)
+                if not apart:
+                    continue
+            last[end] = found = (token, start)
+            return found
         last[end] = None
         return None
 
@@ -128,7 +134,11 @@ class Encoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         v = self.vocabulary
-        found = [v.ids[t] for p in v.pieces(chunk) for t in self.stream(p)]
+        found = []
+        for p in v.pieces(chunk):
+            # A piece within the lookahead is settled only by its end.
+            tokens = self._path(p, len(p), {}, "") if len(p) <= self.lookahead else self.stream(p)
+            found.extend(map(v.ids.__getitem__, tokens))
         encoded = np.array(found, np.int32).tobytes()
         if len(chunk) <= CACHED_LENGTH:
             self[chunk] = encoded
@@ -162,6 +172,7 @@ class Decoder:
             i: t.encode() if i in special or any(c not in values for c in t) else bytes(values[c] for c in t)
             for i, t in vocabulary.tokens.items()
         }
+        self._printed = pa.array(map(vocabulary.tokens.get, range(max(vocabulary.tokens) + 1)), pa.string())
         self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
         self._started = False
 
@@ -185,6 +196,14 @@ class Decoder:
             return " ".join(map(self.vocabulary.tokens.__getitem__, ids))
         return "".join(map(self.feed, ids)) + self.finish()
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """Texts of many sequences; a NULL one gives an empty text."""
+        if not self.vocabulary.joins_with_space:
+            return pa.array((self.decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in lists), pa.string())
+        tokens = self._printed.take(lists.flatten())
+        ends = pa.array(np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()]), pa.int64())
+        return pc.binary_join(pa.LargeListArray.from_arrays(ends, tokens), " ")
+
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
     """All columns but the text, and the token ids of the whole text (array<int>).
@@ -219,8 +238,7 @@ def decode_documents(encoded: DataFrame, vocabulary_path: str, ids_column: str =
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.get())
         for batch in batches:
-            texts = (decoder.decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in batch.column(at))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept, text_column])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoder.decode_lists(batch.column(at))], [*kept, text_column])
 
     rows = encoded.select(*(encoded[c] for c in kept))
     return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField(text_column, T.StringType())]))
