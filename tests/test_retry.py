@@ -8,6 +8,7 @@ import numpy as np
 from images import png
 from topicflow.operators.bounds import topic_quality
 from topicflow.plans import retry
+from topicflow.sources.files import open_files, write_files
 
 START = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
 PICTURE = png(1, 1, 0)
@@ -56,6 +57,21 @@ def test_failed_downloads_wait_longer_each_time(spark, scratch):
     assert {f for f in os.listdir(store) if f[0] not in "._"} == {"slow.png", *(f"p{i}.png" for i in range(5))}
 
 
+def test_waiting_posts_are_found_without_sorting_all_tries(spark):
+    later = START + datetime.timedelta(minutes=10)
+    rows = [("a", 1, False, START), ("a", 2, False, later), ("b", 1, False, START), ("b", 2, True, None), ("c", 4, False, None)]
+    waiting = retry._waiting(spark.createDataFrame(rows, "id string, attempts int, stored boolean, next_try timestamp"), 4)
+    assert [(r["id"], r["attempts"]) for r in waiting.collect()] == [("a", 2)]
+    assert "SortAggregate" not in waiting._jdf.queryExecution().toString()
+
+
+def test_unfinished_files_are_kept_apart_from_finished_ones(spark, scratch):
+    write_files(spark.createDataFrame([("a.png", b"made up"), ("b.png", b"made up too")], "name string, content binary"), f"file:{scratch}/files")
+    assert {f for f in os.listdir(f"{scratch}/files") if f != "_parts"} == {"a.png", "b.png"}
+    assert os.path.isdir(f"{scratch}/files/_parts")
+    assert open_files(spark, f"file:{scratch}/files").count() == 2
+
+
 def test_quality_bounds_agree_with_a_plain_bootstrap(spark):
     rng = np.random.default_rng(3)
     truth = rng.choice(["sport", "ent", "pol"], 600, p=[0.5, 0.3, 0.2])
