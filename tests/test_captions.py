@@ -7,6 +7,7 @@ import os
 from images import png
 from topicflow.schemas import MESSAGE_SCHEMA
 from topicflow.sources import streams as ST
+from topicflow.sources.folder import FolderReader
 from topicflow.streaming.captions import caption_stream, read_captioned
 
 
@@ -34,6 +35,16 @@ def test_every_file_arrives_once_even_if_empty(spark, scratch):
     assert copy_images(spark, watched, out) == expected
 
 
+def test_small_files_share_tasks_and_batches(scratch):
+    watched = f"{scratch}/watched"
+    put(watched, **{f"f{i}_png": b"%d" % i for i in range(300)})
+    reader = FolderReader(watched, f"{scratch}/lists")
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    batches = [batch for task in tasks for batch in reader.read(task)]
+    assert len(tasks) == len(batches) == 2
+    assert sorted(c for b in batches for c in b["content"].to_pylist()) == sorted(b"%d" % i for i in range(300))
+
+
 def by_size():
     """A made-up captioner that answers with the file's size and fails on one."""
     def caption(content, **_):

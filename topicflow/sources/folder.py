@@ -22,10 +22,16 @@ from topicflow.sources.files import load_file, open_store, save_file
 #: A task reads files until they have so many bytes together.
 TASK_BYTES = 64 << 20
 #: What opening a file costs, in bytes that could be read instead.
-OPEN_BYTES = 1 << 20
+OPEN_BYTES = 256 << 10
+#: Files are handed over together until they have so many bytes.
+BATCH_BYTES = 8 << 20
 BATCH_TYPE = pa.schema([("path", pa.string()), ("modificationTime", pa.timestamp("us", "UTC")), ("length", pa.int64()), ("content", pa.binary())])
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(dict(zip(BATCH_TYPE.names, map(list, zip(*rows)))), BATCH_TYPE)
+
+
 @dataclass
 class Files(InputPartition):
     """Files that one task reads: name and modification time in microseconds."""
@@ -82,13 +88,18 @@ class FolderReader(DataSourceStreamReader):
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
         store, root = open_store(self.folder)
+        rows, size = [], 0
         for name, modified in partition.found:
             content = load_file(store, f"{root}/{name}")
             if content is None:
                 raise FileNotFoundError(f"{self.folder}/{name} was listed but is gone")
-            yield pa.RecordBatch.from_pydict(
-                {"path": [f"{self.folder}/{name}"], "modificationTime": [modified], "length": [len(content)], "content": [content]}, BATCH_TYPE
-            )
+            rows.append((f"{self.folder}/{name}", modified, len(content), content))
+            size += len(content)
+            if size >= BATCH_BYTES:
+                yield _batch(rows)
+                rows, size = [], 0
+        if rows:
+            yield _batch(rows)
 
 
 class FolderSource(DataSource):

@@ -1,84 +1,44 @@
 """Caption posts inside the stream, whichever arrives first: the post or its picture.
 
 Pictures are captioned in the task that reads them, so only their names and captions are
-shuffled. State is kept per file name without a time limit: the picture's caption once it is
-known, and until then the posts that wait for it.
+shuffled. Posts and captions are kept as the state of a join of both streams, without a time
+limit, so it does not matter how far apart they arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from topicflow.functions.media import path_basename
 from topicflow.operators import media as MD
 from topicflow.operators.messages import decode_messages
 from topicflow.operators.versions import latest_by
-from topicflow.schemas import DOCUMENT_SCHEMA
 from topicflow.sources.batches import newest_attempts, stream_name, write_batch
 
 BATCH_COLUMN = "batch_id"
-#: A post as it waits for its picture: where its message stands, and its fields.
-POST_SCHEMA = T.StructType([T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType()), *DOCUMENT_SCHEMA.fields])
-OUTPUT_SCHEMA = T.StructType([*POST_SCHEMA.fields, T.StructField("pictured", T.BooleanType())])
 CAPTIONED_COLUMNS = ["id", "title", "subreddit", "score", "num_comments", "created_utc", "author", "upvote_ratio",
                      "img_filename", "ocr_text", "selftext", "img_url", "caption_text"]
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class MeetPictures(StatefulProcessor):
-    """Brings the posts and the caption of one file name together; a row without an id is a caption.
-
-    Every post is put out at once, marked as pictured or not, as a later message without a
-    picture replaces an earlier one that has it. Posts that waited are put out again.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.caption = handle.getValueState("caption", "caption string")
-        self.waiting = handle.getMapState("waiting", "id string", POST_SCHEMA)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        fields = POST_SCHEMA.fieldNames()
-        known = self.caption.get() if self.caption.exists() else None
-        for row in rows:
-            post = {f: row[f] for f in fields}
-            if post["id"] is None:
-                if known is None:
-                    known = (post["caption_text"],)
-                    self.caption.update(known)
-                    for waited in list(self.waiting.values()):
-                        yield Row(**dict(zip(fields, waited)) | {"caption_text": known[0], "pictured": True})
-                    self.waiting.clear()
-            elif known is not None:
-                yield Row(**post | {"caption_text": known[0], "pictured": True})
-            else:
-                before = self.waiting.getValue((post["id"],)) if self.waiting.containsKey((post["id"],)) else None
-                if before is None or (post["offset"], post["partition"]) > tuple(before[:2]):
-                    self.waiting.updateValue((post["id"],), tuple(post.values()))
-                yield Row(**post | {"pictured": False})
-
-    def close(self) -> None:
-        pass
-
-
 def meet_pictures(messages: DataFrame, images: DataFrame, captioner_factory: Callable) -> DataFrame:
     """Posts of a message stream with the captions of an image stream, joined by file name.
 
-    Messages without an id and files that are no images are left out. Where the captioner
-    fails, the caption is NULL.
+    Every post is put out at once without a picture, as a later message without one replaces
+    an earlier one that has it, and again as `pictured` when both have arrived. Messages
+    without an id and files that are no images are left out. Where the captioner fails, the
+    caption is NULL.
     """
     posts = decode_messages(messages).where(F.col("id").isNotNull())
-    # No file is called like this, so posts without a file name wait apart from each other.
-    name = F.coalesce("img_filename", F.concat(F.lit("/"), "id"))
-    readable = images.where(MD.image_info("content")["width"].isNotNull())
-    captions = MD.caption_images(readable.select(path_basename("path").alias("image_name"), "content"), captioner_factory)
-    no_post = [F.lit(None).cast(f.dataType).alias(f.name) for f in POST_SCHEMA.fields if f.name != "caption_text"]
-    arrivals = posts.withColumn("file", name).unionByName(captions.select(F.col("image_name").alias("file"), "caption_text", *no_post))
-    return arrivals.groupBy("file").transformWithState(MeetPictures(), OUTPUT_SCHEMA, "Append", "None")
+    answers = MD.caption_images(images.select(path_basename("path").alias("image_name"), "content"), captioner_factory)
+    # Only a file that does not decode has neither a caption nor an error.
+    captions = answers.where("caption_text IS NOT NULL OR error IS NOT NULL").select("image_name", F.col("caption_text").alias("_caption"))
+    met = posts.join(captions, F.col("img_filename") == F.col("image_name")).withColumn("caption_text", F.col("_caption"))
+    return posts.withColumn("pictured", F.lit(False)).unionByName(met.select(*posts.columns, F.lit(True).alias("pictured")))
 
 
 def caption_stream(messages: DataFrame, images: DataFrame, captioner_factory: Callable, root: str, checkpoint: str,
