@@ -32,6 +32,33 @@ def test_csv_round_trip_reads_blank_as_null(spark, scratch):
     assert back["a1"].created_utc == 1726754704.9
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_is_read_in_parts_that_respect_quotes(spark, scratch, end):
+    """Made-up rows whose line breaks, commas and stray quotes fall on every kind of split."""
+    texts = ['"one\n\n,"" two\n"', 'bare " quote', '"shut" early', '","', "plain", '"' + "long\n" * 40 + '"']
+    with open(f"{scratch}/parts.csv", "w", newline="") as out:
+        out.write(",".join(ARCHIVE_COLUMNS) + end)
+        for i in range(60):
+            out.write(f"p{i},{texts[i % 6]},c,1,2,3.0,u,0.5,f,{texts[i // 6 % 6]},url,s,img,cap{end}")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        read = AR.read_archive_csv(spark, f"{scratch}/parts.csv")
+        assert read.rdd.getNumPartitions() > 20
+        rows = {r.id: (r.title, r.ocr_text, r.caption_text) for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    values = ['one\n\n," two\n', 'bare " quote', '"shut" early', ",", "plain", "long\n" * 40]
+    assert rows == {f"p{i}": (values[i % 6], values[i // 6 % 6], "cap") for i in range(60)}
+
+
+def test_csv_short_row_fails_a_count_too(spark, scratch):
+    with open(f"{scratch}/short.csv", "w") as out:
+        out.write(",".join(ARCHIVE_COLUMNS) + "\na,b,c\n")
+    with pytest.raises(Exception):
+        AR.read_archive_csv(spark, f"{scratch}/short.csv").count()
+
+
 def test_csv_short_row_fails_the_scan(spark, scratch):
     path = f"{scratch}/short.csv"
     with open(path, "w") as fh:

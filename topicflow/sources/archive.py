@@ -3,19 +3,20 @@
 CSV binds columns by position: header row, comma separator, double quote as
 quote and escape, NULL written as an empty field, line breaks kept inside quoted
 fields. A short row fails the whole scan rather than yielding a partial row.
-Multi-line CSV files cannot be split, so a large archive should be stored as
-many files, or read once and kept in the columnar table.
+A large file is read by many tasks, which first find out where its records end.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicflow.operators.curate import to_archive_columns
 from topicflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 from topicflow.sources.batches import newest_attempts, without_batch, write_batch
+from topicflow.sources.records import read_records
 
 CSV_OPTIONS = {
     "header": "true",
@@ -45,21 +46,21 @@ def read_archive_csv(spark: SparkSession, path: str, partitions: int | None = No
     Columns are bound by position, whatever the header calls them. Files without the
     last column (`caption_text`, which older archives lack) read with it NULL. Any row
     with more or fewer fields than the first line, in any file, fails the scan.
-    `partitions` repartitions after the scan, since multi-line files do not split.
+    `partitions` repartitions after the scan. Only files whose lines end in carriage
+    returns alone are each read by one task.
     """
     missing = len(ARCHIVE_COLUMNS) - _width(spark, path)
     if missing not in (0, 1):
         raise ValueError(f"archive CSV needs {len(ARCHIVE_COLUMNS)} columns, or one less, not {len(ARCHIVE_COLUMNS) - missing}")
     schema = T.StructType(ARCHIVE_SCHEMA.fields[: len(ARCHIVE_COLUMNS) - missing])
-    df = (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("mode", "FAILFAST")
-        .option("emptyValue", "")
-        .option("enforceSchema", "true")
-        .option("columnPruning", "false")
-        .csv(path)
-    )
+    options = CSV_OPTIONS | {"mode": "FAILFAST", "emptyValue": "", "enforceSchema": "true", "columnPruning": "false"}
+    records = read_records(spark, path)
+    if records is None:
+        df = spark.read.schema(schema).options(**options).csv(path)
+    else:
+        # As a generator the parser also runs, and fails, where no column is used.
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+        df = records.select(F.inline(F.array(F.from_csv("record", fields, options))))
     if partitions:
         df = df.repartition(partitions)
     return to_archive_columns(df)
