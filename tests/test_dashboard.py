@@ -69,3 +69,18 @@ def test_panels_equal_a_full_count_after_every_batch(spark, scratch, data_dir, m
             assert shown(spark, root) == before
         advance(spark, landing, root)
         assert shown(spark, root) == recomputed(rows.where(F.col("part") <= part))
+
+
+def test_panels_are_counted_by_many_tasks(spark, scratch, monkeypatch):
+    """One task writes the panels, but only after a shuffle has brought it the finished cells."""
+    plans, whole = [], dashboard.write_batch
+
+    def noted(df, folder, *rest):
+        if folder.endswith("panels"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString().splitlines()[0])
+        return whole(df, folder, *rest)
+
+    monkeypatch.setattr(dashboard, "write_batch", noted)
+    spark.createDataFrame([("a", 1, 1, "pol", "2024-03-01T00:00:00.000Z", "vote law")], COLUMNS).write.parquet(f"{scratch}/served/part-0")
+    advance(spark, f"{scratch}/served", f"{scratch}/dashboard")
+    assert plans == ["Repartition 1, true"]

@@ -173,7 +173,8 @@ def dashboard_stream(served: DataFrame, root: str, available_now: bool = False)
         result = spark.createDataFrame([(None, None, None, None)], panels)
         for panel, rows in shown.items():
             result = result.unionByName(rows.select(F.lit(panel).alias("panel"), "category", "item", F.col("posts").cast("long").alias("posts")))
-        write_batch(result.coalesce(1), f"{root}/panels", BATCH, n)
+        # Only finished cells go to the one task that writes them.
+        write_batch(result.repartition(1), f"{root}/panels", BATCH, n)
         for kept in (totals, top, other):
             kept.unpersist()
 
