@@ -82,3 +82,8 @@ def test_idf_is_fitted_on_training_rows_only(trained):
     _, path, metrics = trained
     idf_stage = CL.load_model(path).stages[2]
     assert idf_stage.numDocs == metrics.train_rows
+
+
+def test_one_copy_of_the_features_is_cached_at_a_time():
+    """Topics that are trained together would each keep a copy of all features in memory."""
+    assert CL.build_pipeline().getStages()[-1].getParallelism() == 1

@@ -27,11 +27,12 @@ LABEL_COL = "label"
 
 
 def build_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 10, tol: float = 1e-6,
-                   parallelism: int = 4, reg_param: float = 0.0) -> Pipeline:
+                   parallelism: int = 1, reg_param: float = 0.0) -> Pipeline:
     """Tokenizer -> HashingTF -> IDF -> one-vs-rest logistic regression.
 
-    `parallelism` fits the per-topic models concurrently; each fit is itself
-    a distributed job over the cached features.
+    `parallelism` fits so many per-topic models at a time. Each fit is itself a
+    distributed job and caches its own copy of the features, so by default only one
+    copy has to fit into memory.
     """
     lr = LogisticRegression(
         maxIter=max_iter, tol=tol, fitIntercept=True, standardization=True, regParam=reg_param, elasticNetParam=0.0
